@@ -17,14 +17,18 @@ def _norm(v, digits):
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
         return float(f"{v:.{digits}g}")
-    if isinstance(v, (dt.datetime, dt.date)):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(sorted((str(k), _norm(x, digits)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, bytes):
         return v.hex()
     return v

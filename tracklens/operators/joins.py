@@ -41,7 +41,8 @@ def full_join_flags(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
             left_name: str, right_name: str) -> DataFrame:
-    """For each key on either side, the sorted lists of both sides' values; empty when absent.
+    """For each key on either side, the sorted lists of both sides' non-null values; empty
+    when absent.
 
     Each side is reduced to one row per key (partial aggregation) before the full join,
     so the join itself moves one row per key and side.
