@@ -47,3 +47,17 @@ def fan_out(df: DataFrame, keys: Sequence[str], hot: DataFrame, buckets: int) ->
     marked = df.join(hot.withColumn("_hot", F.lit(True)), list(keys), "left")
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     return marked.withColumn("_salt", F.explode(salts)).drop("_hot")
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Column,
+                 buckets: int = 32, share: float = DEFAULT_SHARE, min_rows: int = DEFAULT_MIN_ROWS,
+                 how: str = "inner") -> DataFrame:
+    """Join many ``rows`` per key to ``per_key`` (one row per key) with hot keys salted.
+
+    Hot keys of ``rows`` are split over ``buckets`` salts by ``spread_by`` and their
+    ``per_key`` row is repeated once per salt, so no single task receives all rows of a
+    hot key.  The result carries ``_salt``; aggregate by (keys, _salt) first, then keys.
+    """
+    hot = hot_keys(rows.select(*keys), keys, share, min_rows)
+    return with_salt(rows, keys, hot, buckets, spread_by).join(
+        fan_out(per_key, keys, hot, buckets), [*keys, "_salt"], how)
