@@ -29,12 +29,25 @@ from tracklens.streaming.sources import table_stream
 MESSAGE_COLUMNS = ("topic", "msg_key", "value", "kafka_partition", "msg_offset")
 
 
-def run_available(writer, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Start a query on all currently available input (or one micro-batch) and wait for it."""
+def run_available(writer, checkpoint: str, batches: int | None = None) -> StreamingQuery:
+    """Run a query on all currently available input and wait for it to finish.
+
+    With ``batches`` the query instead runs as an ordinary micro-batch stream (honouring
+    rate limits such as ``maxFilesPerTrigger``) and is stopped once that many batches
+    have committed -- the way an operator stops a running subscriber.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(once=True) if once else writer.trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination()
+    if batches is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    else:
+        query = writer.start()
+        while query.isActive:
+            progress = query.lastProgress
+            if progress is not None and progress.get("batchId", -1) >= batches - 1 and progress.get("numInputRows", 0) > 0:
+                break
+            query.awaitTermination(0.2)
+        query.stop()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
@@ -85,17 +98,18 @@ def stream_publish_log(spark: SparkSession, base: str, kafka_servers: str | None
 # ------------------------------------------------------------------ consuming
 
 def consume(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str, start: str = "earliest",
-            once: bool = False) -> None:
+            batches: int | None = None) -> None:
     """Deliver every record of ``stream`` to a Parquet sink, resuming from ``checkpoint``.
 
     ``start='latest'`` on a new checkpoint first records the input that already exists as
     consumed (through a query that keeps nothing) so only later input is delivered.
+    ``batches`` stops the stream after that many committed micro-batches.
     """
     if start == "latest" and not _has_commits(spark, checkpoint):
         run_available(stream.where(F.lit(False)).writeStream.format("parquet").option("path", sink), checkpoint)
     elif start != "earliest" and start != "latest":
         raise ValueError("start must be 'earliest' or 'latest'")
-    run_available(stream.writeStream.format("parquet").option("path", sink), checkpoint, once=once)
+    run_available(stream.writeStream.format("parquet").option("path", sink), checkpoint, batches)
 
 
 def _has_commits(spark: SparkSession, checkpoint: str) -> bool:
@@ -125,7 +139,7 @@ def stream_fanout_restart(spark: SparkSession, base: str, topic: str = "app-even
         stream = _messages(spark, base, max_files=1).where(F.col("topic") == topic) \
             .select("kafka_partition", "msg_offset", "msg_key")
         if stops_early:
-            consume(spark, stream, sink, checkpoint, once=True)
+            consume(spark, stream, sink, checkpoint, batches=1)
         consume(spark, stream, sink, checkpoint)
         outputs.append(spark.read.parquet(sink).select(F.lit(name).alias("subscriber"), "kafka_partition",
                                                        "msg_offset", "msg_key"))
