@@ -64,7 +64,7 @@ def test_chain_equals_greedy_fold(spark, events, salted):
         depth = _greedy([r[3] for r in grp], 4)
         if depth:
             expected[d] = depth
-    kwargs = {"hot_min_rows": 1, "hot_share": 1e-9, "salt_buckets": 4} if salted else {}
+    kwargs = {"hot_min_rows": 1, "max_hot_keys": 2, "salt_buckets": 4} if salted else {}
     ev = _events(spark, rows or [("x", 0, 0, 9)])
     got = dict(tuple(r) for r in funnel_depth(ev, ["device_id"], ["ts", "log_id"], _steps(4), **kwargs).collect())
     assert got == expected

@@ -65,8 +65,8 @@ PURCHASE_FUNNEL: tuple[StepRule, ...] = (
 
 
 def step_levels(events: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Column],
-                salt_buckets: int = 32, hot_share: float = skew.DEFAULT_SHARE,
-                hot_min_rows: int = skew.DEFAULT_MIN_ROWS) -> DataFrame:
+                salt_buckets: int = 32, hot_min_rows: int = skew.DEFAULT_MIN_ROWS,
+                max_hot_keys: int = skew.DEFAULT_MAX_HOT) -> DataFrame:
     """One row per (key, step reached): ``keys..., step INT, reached_at STRUCT(order...)``.
 
     ``steps`` are boolean columns over ``events``; one event may satisfy several steps.
@@ -78,10 +78,14 @@ def step_levels(events: DataFrame, keys: Sequence[str], order: Sequence[str], st
                 .select(*[F.col(k) for k in keys], F.struct(*order).alias("_at"), *flags)
                 .where(reduce(lambda a, b: a | b, [F.col(f"_s{i}") for i in range(1, len(steps) + 1)])))
 
-    hot = skew.hot_keys(matching.select(*keys), keys, hot_share, hot_min_rows)
+    # One aggregation gives level 1 (earliest step-1 event) and the row count used to
+    # pick the keys worth salting.
+    per_key = matching.groupBy(*keys).agg(F.min(F.when(F.col("_s1"), F.col("_at"))).alias("_at"),
+                                          F.count(F.lit(1)).alias("_rows"))
+    hot = skew.hot_keys_from_counts(per_key, keys, "_rows", hot_min_rows, max_hot_keys)
     salted = skew.with_salt(matching, keys, hot, salt_buckets, F.col("_at"))
 
-    level = salted.where(F.col("_s1")).groupBy(*keys).agg(F.min("_at").alias("_at"))
+    level = per_key.where(F.col("_at").isNotNull()).select(*keys, "_at")
     levels = [level.withColumn("step", F.lit(1))]
     for i in range(2, len(steps) + 1):
         thresholds = skew.fan_out(level, keys, hot, salt_buckets).withColumnRenamed("_at", "_prev")

@@ -41,17 +41,27 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
 
 def group_ranks(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank",
                 zero_based: bool = True, partitions: int | None = None) -> DataFrame:
-    """Add ``name``: each row's rank within its group by ``order`` (a total order).
+    """Add ``name``: each row's rank within its (non-null) group by ``order`` (a total order).
 
-    Built on :func:`global_positions` over ``(groups, order)``; the first position of
-    each group comes from a partially aggregated ``min`` joined back on the group.
+    Rows are range-partitioned on ``(groups, order)`` and numbered inside each partition.
+    A small statistics table with one row per (partition, group) -- at most
+    partitions + groups rows -- holds each group's first local number and its rows in
+    earlier partitions.  Joining it back on (partition, group) never concentrates a large
+    group, and adaptive execution broadcasts it whenever it is small.
     """
-    keyed = global_positions(df, [*[F.col(g).asc_nulls_first() for g in groups], *order], "_gpos", partitions)
-    starts = keyed.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
+    n = _partitions(df, partitions)
+    full_order = [*[F.col(g).asc_nulls_first() for g in groups], *order]
+    ordered = (df.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_local", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    stats = ordered.groupBy("_pid", *groups).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     base = 0 if zero_based else 1
-    return (keyed.join(starts, list(groups), "inner")
-            .withColumn(name, (F.col("_gpos") - F.col("_start") + F.lit(base)).cast("long"))
-            .drop("_gpos", "_start"))
+    return (ordered.join(stats, ["_pid", *groups])
+            .withColumn(name, (F.col("_before") + F.col("_local") - F.col("_first") + F.lit(base)).cast("long"))
+            .drop("_pid", "_local", "_first", "_before"))
 
 
 def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int,

@@ -13,22 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SHARE = 1e-3
 DEFAULT_MIN_ROWS = 100_000
+# At most this many keys are salted; the list is broadcast, so its size is bounded by construction.
+DEFAULT_MAX_HOT = 1_000
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float = DEFAULT_SHARE,
-             min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
-    """Keys holding at least ``share`` of the rows and at least ``min_rows`` rows.
+def hot_keys_from_counts(counts: DataFrame, keys: Sequence[str], count_col: str, min_rows: int = DEFAULT_MIN_ROWS,
+                         max_keys: int = DEFAULT_MAX_HOT) -> DataFrame:
+    """The (at most ``max_keys``) largest keys holding at least ``min_rows`` rows.
 
-    At most ``1 / share`` keys can qualify, so the result has a proven size bound and is
-    returned with a broadcast hint.  Counting uses partial aggregation, so the hot keys
-    themselves cost nothing extra.  One small job computes the total row count.
+    Planned lazily as a top-n over per-key counts, so it costs no extra job, and the
+    result has a proven size bound for its broadcast.  Keys beyond the top ``max_keys``
+    are simply not salted: results stay exact, only their balance is not improved.
     """
+    top = (counts.where(F.col(count_col) >= F.lit(min_rows))
+           .orderBy(F.col(count_col).desc()).limit(max_keys).select(*keys))
+    return F.broadcast(top)
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = DEFAULT_MIN_ROWS,
+             max_keys: int = DEFAULT_MAX_HOT) -> DataFrame:
+    """Hot keys of ``df`` by row count (partially aggregated, so hot keys count cheaply)."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(int(min_rows), int(total * share) + 1)
-    return F.broadcast(counts.where(F.col("_rows") >= threshold).select(*keys))
+    return hot_keys_from_counts(counts, keys, "_rows", min_rows, max_keys)
 
 
 def with_salt(df: DataFrame, keys: Sequence[str], hot: DataFrame, buckets: int, spread_by: Column) -> DataFrame:
@@ -50,14 +57,13 @@ def fan_out(df: DataFrame, keys: Sequence[str], hot: DataFrame, buckets: int) ->
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Column,
-                 buckets: int = 32, share: float = DEFAULT_SHARE, min_rows: int = DEFAULT_MIN_ROWS,
-                 how: str = "inner") -> DataFrame:
+                 buckets: int = 32, min_rows: int = DEFAULT_MIN_ROWS, how: str = "inner") -> DataFrame:
     """Join many ``rows`` per key to ``per_key`` (one row per key) with hot keys salted.
 
     Hot keys of ``rows`` are split over ``buckets`` salts by ``spread_by`` and their
     ``per_key`` row is repeated once per salt, so no single task receives all rows of a
     hot key.  The result carries ``_salt``; aggregate by (keys, _salt) first, then keys.
     """
-    hot = hot_keys(rows.select(*keys), keys, share, min_rows)
+    hot = hot_keys(rows.select(*keys), keys, min_rows)
     return with_salt(rows, keys, hot, buckets, spread_by).join(
         fan_out(per_key, keys, hot, buckets), [*keys, "_salt"], how)

@@ -69,12 +69,23 @@ def sample_log_rows(spark: SparkSession, base: str, fraction: float = 0.01, seed
 def latest_events_limit(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """The ``n`` most recent events by client time: ``position, log_id, device_id, event_id, ts``.
 
-    ``orderBy().limit()`` is planned as a per-partition top-n followed by one small merge.
+    Resent copies must count once, but de-duplicating the whole log for a top-100 would
+    shuffle every row.  Instead the top ``m`` rows are taken with a per-partition top-n
+    (starting at ``m = n``, doubling while fewer than ``n`` distinct events come back);
+    copies of an event sort next to each other, so the distinct top ``n`` of those
+    ``m`` rows is exact.
     """
-    top = (app_log(spark, base).where(F.col("ts").isNotNull())
-           .select("log_id", "device_id", "event_id", "ts").distinct()
-           .orderBy(F.col("ts").desc(), F.col("log_id").desc()).limit(n))
-    w = Window.orderBy(F.col("ts").desc(), F.col("log_id").desc())
+    rows = app_log(spark, base).where(F.col("ts").isNotNull()).select("log_id", "device_id", "event_id", "ts")
+    order = [F.col("ts").desc(), F.col("log_id").desc()]
+    m = n
+    while True:
+        head = rows.orderBy(*order).limit(m)
+        got = head.agg(F.count(F.lit(1)), F.count_distinct("log_id")).first()
+        if got[1] >= n or got[0] < m:
+            break
+        m *= 2
+    top = rows.orderBy(*order).limit(m).distinct().orderBy(*order).limit(n)
+    w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("position"), "log_id", "device_id", "event_id", "ts")
 
 
