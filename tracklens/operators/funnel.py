@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklens.operators import skew
+from tracklens.session import work_path
 
 
 @dataclass(frozen=True)
@@ -66,17 +67,26 @@ PURCHASE_FUNNEL: tuple[StepRule, ...] = (
 
 def step_levels(events: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Column],
                 salt_buckets: int = 32, hot_min_rows: int = skew.DEFAULT_MIN_ROWS,
-                max_hot_keys: int = skew.DEFAULT_MAX_HOT) -> DataFrame:
+                max_hot_keys: int = skew.DEFAULT_MAX_HOT, materialize: bool = True) -> DataFrame:
     """One row per (key, step reached): ``keys..., step INT, reached_at STRUCT(order...)``.
 
     ``steps`` are boolean columns over ``events``; one event may satisfy several steps.
     Rows whose order columns are null must be removed by the caller.
+
+    The step-matching rows (keys, order and flags only) are read by every level.  With
+    ``materialize`` they are written once as a Parquet table in the shared checkpoint
+    folder, so the raw events are scanned once and the lineage is cut; pass ``False``
+    when ``events`` is already a stored, narrow table.
     """
     keys = list(keys)
     flags = [F.coalesce(c, F.lit(False)).alias(f"_s{i}") for i, c in enumerate(steps, 1)]
     matching = (events
                 .select(*[F.col(k) for k in keys], F.struct(*order).alias("_at"), *flags)
                 .where(reduce(lambda a, b: a | b, [F.col(f"_s{i}") for i in range(1, len(steps) + 1)])))
+    if materialize:
+        path = work_path(events.sparkSession, "funnel-matching")
+        matching.write.mode("errorifexists").parquet(path)
+        matching = events.sparkSession.read.parquet(path)
 
     # One aggregation gives level 1 (earliest step-1 event) and the row count used to
     # pick the keys worth salting.

@@ -256,7 +256,7 @@ def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRul
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/matches/batch={batch_id}")
         everything = spark.read.schema(batch.schema).parquet(f"{state_dir}/matches")
-        counts = funnel_counts(everything, ["device_id"], ("ts", "log_id"), conditions)
+        counts = funnel_counts(everything, ["device_id"], ("ts", "log_id"), conditions, materialize=False)
         counts.write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}")
 
     run_available(matching.writeStream.foreachBatch(update), f"{state_dir}/checkpoint")
