@@ -137,7 +137,7 @@ def bitmap_region_rollup(spark: SparkSession, base: str) -> DataFrame:
     rows drop).  Leaf bitmaps per (area, bucket) are OR-ed up a rollup; the bucket stays
     a grouping key at every level so no level ever merges more than one bucket's ids.
     """
-    log = app_log(spark, base).where(F.col("user_id").isNotNull())
+    log = app_log(spark, base, spread=True).where(F.col("user_id").isNotNull())
     tagged = log.select("user_id", geohash6("latitude", "longitude").alias("geo"))
     placed = geo.enrich_by_cell(tagged, geo.geo_dictionary(read_table(spark, base, "places")), "last") \
         .where(F.col("place_id").isNotNull())

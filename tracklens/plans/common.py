@@ -9,9 +9,9 @@ from tracklens.functions.columns import has_text
 from tracklens.sources.tables import read_table
 
 
-def app_log(spark: SparkSession, base: str) -> DataFrame:
-    """The raw app log with its declared schema."""
-    return read_table(spark, base, "app_log")
+def app_log(spark: SparkSession, base: str, spread: bool = False) -> DataFrame:
+    """The raw app log with its declared schema (``spread``: see ``read_table``)."""
+    return read_table(spark, base, "app_log", spread)
 
 
 def device_rows(log: DataFrame, require_ts: bool = True) -> DataFrame:
