@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracklens.functions.columns import has_text, utc_day, zero_pad
 from tracklens.functions.geo import geohash6
 from tracklens.operators import geo
-from tracklens.operators.funnel import PURCHASE_FUNNEL, StepRule, funnel_counts
+from tracklens.operators.funnel import PURCHASE_FUNNEL, StepRule, funnel_depth
 from tracklens.session import work_path
 from tracklens.sources.tables import SCHEMAS, read_table
 from tracklens.streaming.sources import table_stream
@@ -233,34 +233,70 @@ def _latest_batch(spark: SparkSession, out: str) -> DataFrame:
     return snapshots.where(F.col("batch") == last).drop("batch")
 
 
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the ``batch=N`` sub-folders of ``folder`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name[len("batch="):]))
+    return sorted(ids)
+
+
 def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRule] = PURCHASE_FUNNEL,
                          state_dir: str | None = None) -> DataFrame:
     """Funnel step counts kept up to date while the log arrives; late rows count where their
     ts places them.
 
-    Each micro-batch appends its step-matching rows (few columns) to a state table under
-    ``state_dir``, in a folder named by the batch id, then recomputes the counts from the
-    whole state table with the batch funnel operator and writes them as that batch's
-    snapshot.  A replayed batch overwrites its own folders, so a restart neither loses
-    nor double-counts rows.  The final result equals the batch report.
+    State lives in tables under ``state_dir``, written per micro-batch into folders named
+    by the batch id (a replayed batch overwrites its own folders, so a restart neither
+    loses nor double-counts rows):
+
+    * ``matches``: the step-matching rows, narrowed to device, order and step flags;
+    * ``depths``: one row per device with its funnel depth, rewritten each batch from the
+      previous snapshot: devices untouched by the batch keep their depth, and only the
+      devices seen in the batch are re-evaluated from their stored matching rows;
+    * ``counts``: the step counts derived from the depth snapshot -- the emitted result.
+
+    The final counts equal the batch report.
     """
     state_dir = state_dir or work_path(spark, "funnel-stream")
-    conditions = [s.condition() for s in steps]
-    any_step = conditions[0]
-    for c in conditions[1:]:
-        any_step = any_step | c
+    n = len(steps)
+    flags = [F.coalesce(s.condition(), F.lit(False)).alias(f"step_{i}") for i, s in enumerate(steps, 1)]
+    any_step = F.lit(False)
+    for s in steps:
+        any_step = any_step | F.coalesce(s.condition(), F.lit(False))
     matching = (table_stream(spark, base, "app_log")
                 .where(has_text("device_id") & F.col("ts").isNotNull() & any_step)
-                .select("device_id", "ts", "log_id", "event_id", "properties"))
+                .select("device_id", "ts", "log_id", *flags))
+    conditions = [F.col(f"step_{i}") for i in range(1, n + 1)]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/matches/batch={batch_id}")
-        everything = spark.read.schema(batch.schema).parquet(f"{state_dir}/matches")
-        counts = funnel_counts(everything, ["device_id"], ("ts", "log_id"), conditions, materialize=False)
+        stored = spark.read.parquet(f"{state_dir}/matches").where(F.col("batch") <= batch_id).drop("batch")
+        touched = batch.select("device_id").distinct()
+        rows = stored.join(touched, "device_id", "left_semi")
+        fresh = funnel_depth(rows, ["device_id"], ("ts", "log_id"), conditions, materialize=False)
+        earlier = [b for b in _batch_ids(spark, f"{state_dir}/depths") if b < batch_id]
+        if earlier:
+            previous = spark.read.parquet(f"{state_dir}/depths/batch={earlier[-1]}")
+            depths = previous.join(touched, "device_id", "left_anti").unionByName(fresh)
+        else:
+            depths = fresh
+        depths.write.mode("overwrite").parquet(f"{state_dir}/depths/batch={batch_id}")
+        stored_depths = spark.read.parquet(f"{state_dir}/depths/batch={batch_id}")
+        counts = (stored_depths.select(F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("step"))
+                  .groupBy("step").agg(F.count(F.lit(1)).cast("long").alias("devices")))
         counts.write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}")
 
     run_available(matching.writeStream.foreachBatch(update), f"{state_dir}/checkpoint")
-    return _latest_batch(spark, f"{state_dir}/counts")
+    return _latest_batch(spark, f"{state_dir}/counts").select(F.col("step").cast("int"), "devices")
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL
