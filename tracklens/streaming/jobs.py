@@ -159,6 +159,16 @@ def stream_channel_subscribe(spark: SparkSession, base: str, channels: Sequence[
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+def _json_kind(path: str):
+    """Type name of the JSON value at ``path`` of the message value (VOID when absent)."""
+    return F.expr(f"schema_of_variant(variant_get(try_parse_json(value), '{path}'))")
+
+
+def _json_field(path: str, type_name: str):
+    """The JSON value at ``path`` cast to ``type_name``, null when absent or not castable."""
+    return F.expr(f"try_variant_get(try_parse_json(value), '{path}', '{type_name}')")
+
+
 def parse_event_values(messages: DataFrame) -> DataFrame:
     """Parse message values as JSON events; ``status`` is 'valid' or 'invalid'.
 
@@ -166,11 +176,10 @@ def parse_event_values(messages: DataFrame) -> DataFrame:
     are strings and whose ``timeStamp`` is an integer that fits 64 bits.
     """
     v = F.expr("try_parse_json(value)")
-    kind = lambda path: F.expr(f"schema_of_variant(variant_get(try_parse_json(value), '{path}'))")
     valid = (v.isNotNull() & F.expr("schema_of_variant(try_parse_json(value))").startswith("OBJECT")
-             & (kind("$.deviceId") == "STRING") & (kind("$.eventId") == "STRING")
-             & kind("$.timeStamp").isin(*_INTEGER_TYPES))
-    get = lambda path, t: F.expr(f"try_variant_get(try_parse_json(value), '{path}', '{t}')")
+             & (_json_kind("$.deviceId") == "STRING") & (_json_kind("$.eventId") == "STRING")
+             & _json_kind("$.timeStamp").isin(*_INTEGER_TYPES))
+    get = _json_field
     return messages.select(
         "kafka_partition", "msg_offset",
         F.when(valid, F.lit("valid")).otherwise(F.lit("invalid")).alias("status"),
