@@ -1,6 +1,7 @@
 """Ordered funnels: golden sequences, a brute-force property and the salted path."""
 
 import itertools
+import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -105,3 +106,31 @@ def test_funnel_result_ignores_input_order(spark, small):
     a = spark_rows(counts(rows, ["device_id"], ["ts", "log_id"], steps))
     b = spark_rows(counts(shuffled, ["device_id"], ["ts", "log_id"], steps))
     assert a == b == duck_rows(funnels.FUNNEL_STEP_COUNTS_SQL, small)
+
+
+def test_step_timing_against_brute_force(spark, small):
+    from tests.oracle import duckdb_connection
+
+    got = {r.step: (r.devices, r.median_ms, r.p90_ms) for r in funnels.funnel_step_timing(spark, small).collect()}
+    con = duckdb_connection(small)
+    sql = funnels.FUNNEL_STEP_COUNTS_SQL.replace(
+        "SELECT CAST(step AS INTEGER) AS step, COUNT(*) AS devices FROM reached GROUP BY step", """,
+        t1 AS (SELECT device_id, arg_min(ts, (ts, log_id)) AS t FROM s1 GROUP BY 1),
+        t2 AS (SELECT device_id, arg_min(ts, (ts, log_id)) AS t FROM s2ok GROUP BY 1),
+        t3 AS (SELECT device_id, arg_min(ts, (ts, log_id)) AS t FROM s3ok GROUP BY 1)
+        SELECT 2, t2.t - t1.t FROM t2 JOIN t1 USING (device_id)
+        UNION ALL SELECT 3, t3.t - t2.t FROM t3 JOIN t2 USING (device_id)""")
+    gaps = {}
+    for step, gap in con.execute(sql).fetchall():
+        gaps.setdefault(step, []).append(gap)
+    con.close()
+    assert set(got) == set(gaps)
+    for step, values in gaps.items():
+        values.sort()
+        n = len(values)
+        assert got[step][0] == n
+        # the approximate quantiles are values of the data, ranked within one position of the exact ones
+        for q, value in ((0.5, got[step][1]), (0.9, got[step][2])):
+            rank = max(0, math.ceil(q * n) - 1)
+            assert value in values
+            assert abs(values.index(value) - rank) <= 1 or values[rank] == value

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.functions.columns import utc_day
-from tracklens.operators.funnel import PURCHASE_FUNNEL, StepRule, funnel_counts, funnel_depth
+from tracklens.operators.funnel import PURCHASE_FUNNEL, StepRule, funnel_counts, funnel_depth, step_levels
 from tracklens.plans.common import app_log, device_rows, distinct_events
 
 ORDER = ("ts", "log_id")
@@ -36,6 +36,29 @@ def daily_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRule
     return funnel_counts(rows, ["day", "device_id"], ORDER, _conditions(steps), group=["day"])
 
 
+def funnel_step_timing(spark: SparkSession, base: str, steps: Sequence[StepRule] = PURCHASE_FUNNEL,
+                       accuracy: int = 10_000) -> DataFrame:
+    """How long devices take from one funnel step to the next: ``step, devices, median_ms, p90_ms``.
+
+    For every device that reached step k (k >= 2) along the greedy chain, the time from
+    its step k-1 event to its step k event is measured; the median and 90th percentile
+    per step are approximate (``percentile_approx``, mergeable across partitions) with
+    the given accuracy.
+    """
+    rows = device_rows(app_log(spark, base))
+    levels = step_levels(rows, ["device_id"], ORDER, _conditions(steps))
+    times = (levels.groupBy("device_id")
+             .agg(F.map_from_entries(F.collect_list(F.struct("step", F.col("reached_at.ts")))).alias("_t")))
+    gaps = times.select(F.explode(F.sequence(F.lit(2), F.lit(len(steps)))).alias("step"), "_t").select(
+        F.col("step").cast("int").alias("step"),
+        (F.element_at("_t", F.col("step")) - F.element_at("_t", F.col("step") - 1)).alias("gap"))
+    return (gaps.where(F.col("gap").isNotNull()).groupBy("step")
+            .agg(F.count(F.lit(1)).cast("long").alias("devices"),
+                 F.percentile_approx("gap", [0.5, 0.9], accuracy).alias("_q"))
+            .select("step", "devices", F.col("_q")[0].cast("long").alias("median_ms"),
+                    F.col("_q")[1].cast("long").alias("p90_ms")))
+
+
 def device_event_paths(spark: SparkSession, base: str, chunk_millis: int = 3_600_000) -> DataFrame:
     """Per device, its event names in (ts, log_id) order joined with ',': ``device_id, path, events``.
 
