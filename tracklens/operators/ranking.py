@@ -14,11 +14,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklens.session import work_path
+
 
 def _partitions(df: DataFrame, n: int | None) -> int:
     return n or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _numbered(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, with ``_pid`` (partition) and
+    ``_local`` (position inside it), written once to the shared work folder.
+
+    Both the per-partition statistics and the rows themselves are then read from the
+    same stored table, so they always agree -- even if a lost executor forces parts of
+    the job to be recomputed.
+    """
+    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_local", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    spark = df.sparkSession
+    path = work_path(spark, "ordered")
+    ordered.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
                      partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
@@ -26,11 +46,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     ``order`` should be a total order; rows that tie on it must be identical, since
     their relative positions are then arbitrary.
     """
-    n = _partitions(df, partitions)
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_local", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    ordered = _numbered(df, order, _partitions(df, partitions))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
@@ -49,12 +65,8 @@ def group_ranks(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n
     earlier partitions.  Joining it back on (partition, group) never concentrates a large
     group, and adaptive execution broadcasts it whenever it is small.
     """
-    n = _partitions(df, partitions)
     full_order = [*[F.col(g).asc_nulls_first() for g in groups], *order]
-    ordered = (df.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_local", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    ordered = _numbered(df, full_order, _partitions(df, partitions))
     stats = ordered.groupBy("_pid", *groups).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracklens.functions.columns import has_text, utc_day, zero_pad
 from tracklens.functions.geo import geohash6
 from tracklens.operators import geo
+from tracklens.operators.joins import broadcast_if_small
 from tracklens.operators.funnel import PURCHASE_FUNNEL, StepRule, funnel_depth
 from tracklens.session import work_path
 from tracklens.sources.tables import SCHEMAS, read_table
@@ -205,7 +206,7 @@ def stream_geo_enrich(spark: SparkSession, base: str) -> DataFrame:
     JSON lines; the dictionary is a static table joined to every micro-batch."""
     dictionary = geo.pick_per_cell(geo.geo_dictionary(read_table(spark, base, "places")), "last")
     tagged = table_stream(spark, base, "app_log").withColumn("geo", geohash6("latitude", "longitude"))
-    enriched = tagged.join(F.broadcast(dictionary), "geo", "left")
+    enriched = tagged.join(broadcast_if_small(dictionary), "geo", "left")
     for c in geo.NAME_COLS:
         enriched = enriched.withColumn(c, F.coalesce(F.col(c), F.lit("")))
     sink, checkpoint = work_path(spark, "enriched-json"), work_path(spark, "enrich-checkpoint")
