@@ -18,21 +18,30 @@ def _conditions(steps: Sequence[StepRule]):
     return [s.condition() for s in steps]
 
 
+def funnel_rows(log: DataFrame, steps: Sequence[StepRule]) -> DataFrame:
+    """Usable-device rows whose event name is one of the steps' names.
+
+    The plain ``IN`` list reaches the Parquet scan as a pushed filter (the full step
+    rules, with their property tests, are applied afterwards).
+    """
+    return device_rows(log).where(F.col("event_id").isin(sorted({s.event for s in steps})))
+
+
 def funnel_step_counts(spark: SparkSession, base: str, steps: Sequence[StepRule] = PURCHASE_FUNNEL) -> DataFrame:
     """Devices that reached at least each step of an ordered funnel: ``step, devices``."""
-    rows = device_rows(app_log(spark, base))
+    rows = funnel_rows(app_log(spark, base), steps)
     return funnel_counts(rows, ["device_id"], ORDER, _conditions(steps))
 
 
 def funnel_device_depth(spark: SparkSession, base: str, steps: Sequence[StepRule] = PURCHASE_FUNNEL) -> DataFrame:
     """Per device, the deepest funnel step reached in order: ``device_id, depth``."""
-    rows = device_rows(app_log(spark, base))
+    rows = funnel_rows(app_log(spark, base), steps)
     return funnel_depth(rows, ["device_id"], ORDER, _conditions(steps))
 
 
 def daily_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRule] = PURCHASE_FUNNEL) -> DataFrame:
     """Funnel counts per UTC day, each device judged on that day's events: ``day, step, devices``."""
-    rows = device_rows(app_log(spark, base)).withColumn("day", utc_day("ts"))
+    rows = funnel_rows(app_log(spark, base), steps).withColumn("day", utc_day("ts"))
     return funnel_counts(rows, ["day", "device_id"], ORDER, _conditions(steps), group=["day"])
 
 
@@ -45,7 +54,7 @@ def funnel_step_timing(spark: SparkSession, base: str, steps: Sequence[StepRule]
     per step are approximate (``percentile_approx``, mergeable across partitions) with
     the given accuracy.
     """
-    rows = device_rows(app_log(spark, base))
+    rows = funnel_rows(app_log(spark, base), steps)
     levels = step_levels(rows, ["device_id"], ORDER, _conditions(steps))
     times = (levels.groupBy("device_id")
              .agg(F.map_from_entries(F.collect_list(F.struct("step", F.col("reached_at.ts")))).alias("_t")))
