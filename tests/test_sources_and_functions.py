@@ -90,3 +90,15 @@ def test_parquet_round_trip_is_exact(spark, small, tmp_path):
     back = files.parquet_roundtrip(spark, log, str(tmp_path / "p"))
     assert back.schema == log.schema
     assert spark_rows(back) == spark_rows(log)
+
+
+def test_split_jdbc_read_returns_every_row_once(spark):
+    url = jdbc.embedded_url(spark)
+    rows = [(i, f"n{i}") for i in (-5, 0, 1, 2, 3, 50, 51, 1000)] + [(None, "no id")]
+    jdbc.append_table(spark.createDataFrame(rows, "k long, name string"), url, "KEYED")
+    back = jdbc.read_table(spark, url, "KEYED", split_column="k", slices=3)
+    assert back.rdd.getNumPartitions() == 3
+    def key(r):
+        return (r[0] is None, r[0] or 0)
+
+    assert sorted((tuple(r) for r in back.collect()), key=key) == sorted(rows, key=key)
