@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklens.functions.columns import has_text, utc_day, zero_pad

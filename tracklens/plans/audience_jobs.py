@@ -95,7 +95,7 @@ def bitmap_id_range_count(spark: SparkSession, base: str, event: str = "addCart"
     b_lo, b_hi = F.bitmap_bucket_number(F.lit(lo)), F.bitmap_bucket_number(F.lit(hi))
     first_id = F.when(F.col("bucket") > 0, (F.col("bucket") - 1) * aud.BUCKET_BITS + 1).otherwise(
         F.col("bucket") * aud.BUCKET_BITS - (aud.BUCKET_BITS - 1))
-    last_id = F.when(F.col("bucket") > 0, F.col("bucket") * aud.BUCKET_BITS).otherwise(F.col("bucket") * aud.BUCKET_BITS)
+    last_id = F.col("bucket") * aud.BUCKET_BITS
     inside = (first_id >= lo) & (last_id <= hi)
     edge_count = F.size(F.filter(aud.member_ids("bucket", "bitmap"), lambda x: (x >= lo) & (x <= hi)))
     counted = (stored.where(F.col("bucket").between(b_lo, b_hi))
