@@ -75,11 +75,12 @@ def test_replay_resumes_from_last_snapshot(spark, tmp_path):
     intervals.write_history_text(_history(spark, [("z", "2024-01-01", "2024-01-02")]).limit(0), str(tmp_path / "h0"))
     root = str(tmp_path / "run")
     # a run stopped after two days, then resumed with the same root
-    replay_days(spark, str(tmp_path / "h0"), active, first, D("2024-03-02"), root)
+    partial = replay_days(spark, str(tmp_path / "h0"), active, first, D("2024-03-02"), root)
+    assert _rows(partial) == _replay_reference(days, first, D("2024-03-02"))
     stamp = (tmp_path / "run" / "day=2024-03-01" / "_SUCCESS").stat().st_mtime_ns
     final = replay_days(spark, str(tmp_path / "h0"), active, first, last, root)
     assert (tmp_path / "run" / "day=2024-03-01" / "_SUCCESS").stat().st_mtime_ns == stamp
-    assert _rows(intervals.read_history_text(spark, final)) == _replay_reference(days, first, last)
+    assert _rows(final) == _replay_reference(days, first, last)
 
 
 def test_interval_jobs_match_reference(spark, small, same_as_sql):

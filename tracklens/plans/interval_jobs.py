@@ -52,27 +52,65 @@ def _has_snapshot(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def replay_days(spark: SparkSession, initial: str, active: DataFrame, first: dt.date, last: dt.date,
-                root: str) -> str:
-    """Merge days ``first..last`` in order onto the text history at ``initial``, writing one
-    snapshot per day to ``root/day=YYYY-MM-DD``.  A rerun with the same ``root`` skips the
-    days already written and continues from the last complete snapshot.  Returns the
-    path of the final snapshot.
+def _day_folder(root: str, day: dt.date) -> str:
+    return f"{root}/day={day.isoformat()}"
+
+
+def history_as_of(spark: SparkSession, root: str, initial: str, first: dt.date, day: dt.date) -> DataFrame:
+    """The history after merging days ``first..day``: the initial closed rows, the rows
+    closed on each merged day, and the rows still open after ``day``."""
+    is_open = F.col("end_date") == F.lit(intervals.OPEN_END)
+    parts = [intervals.read_history_text(spark, initial).where(~is_open)]
+    d = first
+    while d <= day:
+        parts.append(intervals.read_history_text(spark, f"{_day_folder(root, d)}/state=closed"))
+        d += dt.timedelta(days=1)
+    parts.append(intervals.read_history_text(spark, f"{_day_folder(root, day)}/state=open"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
 
-    Every day reads the previous day's written snapshot, so the plan never grows with
+def replay_days(spark: SparkSession, initial: str, active: DataFrame, first: dt.date, last: dt.date,
+                root: str) -> DataFrame:
+    """Merge days ``first..last`` in order onto the text history at ``initial`` and return
+    the history after the last day.
+
+    Closed intervals never change again, so each day only merges the intervals still
+    open with that day's active devices.  Day ``d`` writes one text snapshot folder
+    ``root/day=d`` holding the rows closed on ``d`` (``state=closed``) and the rows open
+    after it (``state=open``); the full history as of ``d`` is the initial closed rows
+    plus all closed parts up to ``d`` plus ``d``'s open part.  A rerun with the same
+    ``root`` skips the days already written and continues from the last complete one.
+    Every day reads the previous day's written open rows, so the plan never grows with
     the number of days and a lost executor costs at most one day's work.
     """
-    previous = initial
+    is_open = F.col("end_date") == F.lit(intervals.OPEN_END)
+    open_rows = intervals.read_history_text(spark, initial).where(is_open)
     day = first
     while day <= last:
-        path = f"{root}/day={day.isoformat()}"
-        if not _has_snapshot(spark, path):
-            history = intervals.read_history_text(spark, previous)
-            today = active.where(F.col("day") == F.lit(day))
-            intervals.write_history_text(intervals.merge_day(history, today, day), path)
-        previous = path
+        folder = _day_folder(root, day)
+        if not _has_snapshot(spark, folder):
+            merged = intervals.merge_day(open_rows, active.where(F.col("day") == F.lit(day)), day)
+            state = F.when(F.col("end_date") == F.lit(intervals.OPEN_END), F.lit("open")).otherwise(F.lit("closed"))
+            line = F.concat_ws(",", *[F.col(c).cast("string") for c in intervals.HISTORY_COLUMNS])
+            (merged.select(line.alias("value"), state.alias("state"))
+             .write.mode("errorifexists").partitionBy("state").text(folder))
+            for part in ("open", "closed"):
+                # a state with no rows writes no folder; create it empty so every day reads alike
+                _ensure_folder(spark, f"{folder}/state={part}")
+        open_rows = intervals.read_history_text(spark, f"{folder}/state=open")
         day += dt.timedelta(days=1)
-    return previous
+    return history_as_of(spark, root, initial, first, last)
+
+
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
 
 
 def zipper_replay_days(spark: SparkSession, base: str, first: str = "2024-03-01", last: str = "2024-03-14",
@@ -89,8 +127,7 @@ def zipper_replay_days(spark: SparkSession, base: str, first: str = "2024-03-01"
     if not _has_snapshot(spark, f"{root}/active"):
         files.write_parquet(active_days(spark, base, d0, d1), f"{root}/active", partition_by=["day"])
     active = spark.read.parquet(f"{root}/active")
-    final = replay_days(spark, f"{root}/history", active, d0, d1, root)
-    return intervals.read_history_text(spark, final)
+    return replay_days(spark, f"{root}/history", active, d0, d1, root)
 
 
 def zipper_seed_from_log(spark: SparkSession, base: str, first: str = "2024-03-01",
