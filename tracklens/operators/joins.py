@@ -39,18 +39,32 @@ def full_join_flags(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
     return joined.withColumn("side", side).drop("_in_left", "_in_right")
 
 
+def sorted_multiset(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``key, name``: each key's non-null values sorted ascending, repeats kept.
+
+    Values are first counted per (key, value) -- a partial aggregation, so a busy key
+    sends one row per distinct value rather than one per occurrence -- and the list is
+    rebuilt from the (value, count) pairs with ``array_repeat``.  Keys whose values are
+    all null get an empty list.
+    """
+    counts = (df.where(F.col(key).isNotNull())
+              .groupBy(key, value).agg(F.count(F.col(value)).alias("_n")))
+    pairs = F.sort_array(F.collect_list(F.when(F.col("_n") > 0, F.struct(F.col(value).alias("v"), "_n"))))
+    return (counts.groupBy(key).agg(pairs.alias("_p"))
+            .select(key, F.flatten(F.transform("_p", lambda p: F.array_repeat(p["v"], p["_n"].cast("int"))))
+                    .alias(name)))
+
+
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
             left_name: str, right_name: str) -> DataFrame:
     """For each key on either side, the sorted lists of both sides' non-null values; empty
     when absent.
 
-    Each side is reduced to one row per key (partial aggregation) before the full join,
-    so the join itself moves one row per key and side.
+    Each side is reduced to one row per key (see :func:`sorted_multiset`) before the full
+    join, so the join itself moves one row per key and side.
     """
-    lg = left.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sort_array(F.collect_list(left_value)).alias(left_name))
-    rg = right.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sort_array(F.collect_list(right_value)).alias(right_name))
+    lg = sorted_multiset(left, key, left_value, left_name)
+    rg = sorted_multiset(right, key, right_value, right_name)
     empty = F.array().cast(lg.schema[left_name].dataType)
     empty_r = F.array().cast(rg.schema[right_name].dataType)
     return (lg.join(rg, key, "full")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tracklens.functions.columns import MILLIS_PER_DAY, day_start_millis, utc_day
 from tracklens.operators import skew
+from tracklens.operators.joins import sorted_multiset
 from tracklens.operators.ranking import group_ranks
 from tracklens.plans.common import app_log, device_rows
 from tracklens.plans.duck import GOOD_DEVICE
@@ -62,21 +63,12 @@ def event_type_sets(spark: SparkSession, base: str) -> DataFrame:
 def device_event_lists(spark: SparkSession, base: str) -> DataFrame:
     """Per device, all its event names sorted with repeats, and the count: ``device_id, event_list, n``.
 
-    Events are first counted per (device, name) -- a partial aggregation -- and the list is
+    Events are counted per (device, name) -- a partial aggregation -- and the list is
     rebuilt from the few (name, count) pairs, so raw rows are never collected.
     """
     rows = device_rows(app_log(spark, base), require_ts=False).select("log_id", "device_id", "event_id").distinct()
-    per_name = (rows.where(F.col("event_id").isNotNull())
-                .groupBy("device_id", "event_id").agg(F.count(F.lit(1)).alias("cnt")))
-    devices = rows.select("device_id").distinct()
-    lists = (per_name.groupBy("device_id")
-             .agg(F.sort_array(F.collect_list(F.struct("event_id", "cnt"))).alias("_p"))
-             .select("device_id", F.flatten(F.transform("_p", lambda p: F.array_repeat(p["event_id"], p["cnt"].cast("int"))))
-                     .alias("event_list")))
-    empty = F.array().cast("array<string>")
-    return (devices.join(lists, "device_id", "left")
-            .select("device_id", F.coalesce("event_list", empty).alias("event_list"))
-            .withColumn("n", F.size("event_list").cast("long")))
+    lists = sorted_multiset(rows, "device_id", "event_id", "event_list")
+    return lists.withColumn("n", F.size("event_list").cast("long"))
 
 
 PROFILE_FIELDS = ("keywords", "product_id", "page_id", "account")
