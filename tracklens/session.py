@@ -71,3 +71,23 @@ def unique_name(prefix: str) -> str:
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Spark settings sized for reading ``input_bytes`` of Parquet on a cluster.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of input (at
+    least 200) and adaptive execution coalesces them to that advisory size and splits
+    skewed ones, so partitions fit comfortably in executor memory whatever the scale.
+    """
+    partitions = max(200, int(input_bytes // target_partition_bytes) + 1)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
