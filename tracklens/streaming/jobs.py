@@ -260,7 +260,7 @@ def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
 
 
 def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRule] = PURCHASE_FUNNEL,
-                         state_dir: str | None = None) -> DataFrame:
+                         state_dir: str | None = None, buckets: int = 16) -> DataFrame:
     """Funnel step counts kept up to date while the log arrives; late rows count where their
     ts places them.
 
@@ -268,7 +268,9 @@ def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRul
     by the batch id (a replayed batch overwrites its own folders, so a restart neither
     loses nor double-counts rows):
 
-    * ``matches``: the step-matching rows, narrowed to device, order and step flags;
+    * ``matches``: the step-matching rows, narrowed to device, order and step flags and
+      partitioned by a hash bucket of the device, so a batch reads back only the buckets
+      of the devices it touched;
     * ``depths``: one row per device with its funnel depth, rewritten each batch from the
       previous snapshot: devices untouched by the batch keep their depth, and only the
       devices seen in the batch are re-evaluated from their stored matching rows;
@@ -284,12 +286,18 @@ def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRul
         any_step = any_step | F.coalesce(s.condition(), F.lit(False))
     matching = (table_stream(spark, base, "app_log")
                 .where(has_text("device_id") & F.col("ts").isNotNull() & any_step)
-                .select("device_id", "ts", "log_id", *flags))
+                .select("device_id", "ts", "log_id", *flags,
+                        F.pmod(F.xxhash64("device_id"), F.lit(buckets)).cast("int").alias("bucket")))
     conditions = [F.col(f"step_{i}") for i in range(1, n + 1)]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/matches/batch={batch_id}")
-        stored = spark.read.parquet(f"{state_dir}/matches").where(F.col("batch") <= batch_id).drop("batch")
+        (batch.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{state_dir}/matches/batch={batch_id}"))
+        # at most `buckets` values, so this list is small by construction
+        touched_buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
+        stored = (spark.read.parquet(f"{state_dir}/matches")
+                  .where((F.col("batch") <= batch_id) & F.col("bucket").isin(touched_buckets))
+                  .drop("batch", "bucket"))
         touched = batch.select("device_id").distinct()
         rows = stored.join(touched, "device_id", "left_semi")
         fresh = funnel_depth(rows, ["device_id"], ("ts", "log_id"), conditions, materialize=False)
