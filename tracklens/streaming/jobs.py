@@ -234,13 +234,16 @@ def stream_hll_daily_active(spark: SparkSession, base: str) -> DataFrame:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     run_available(sketches.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return _latest_batch(spark, out).select("day", F.hll_sketch_estimate("sketch").cast("long").alias("devices_est"))
+    latest = _latest_batch(spark, out, "day date, sketch binary")
+    return latest.select("day", F.hll_sketch_estimate("sketch").cast("long").alias("devices_est"))
 
 
-def _latest_batch(spark: SparkSession, out: str) -> DataFrame:
-    snapshots = spark.read.parquet(out)
-    last = snapshots.agg(F.max("batch")).first()[0]
-    return snapshots.where(F.col("batch") == last).drop("batch")
+def _latest_batch(spark: SparkSession, out: str, empty_schema: str) -> DataFrame:
+    """The output of the latest completely written batch (empty when no batch ran)."""
+    ids = _batch_ids(spark, out)
+    if not ids:
+        return spark.createDataFrame([], empty_schema)
+    return spark.read.parquet(f"{out}/batch={ids[-1]}")
 
 
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
@@ -291,8 +294,9 @@ def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRul
     conditions = [F.col(f"step_{i}") for i in range(1, n + 1)]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        (batch.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{state_dir}/matches/batch={batch_id}"))
+        path = f"{state_dir}/matches/batch={batch_id}"
+        batch.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        batch = spark.read.parquet(path)
         # at most `buckets` values, so this list is small by construction
         touched_buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
         stored = (spark.read.parquet(f"{state_dir}/matches")
@@ -314,7 +318,8 @@ def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRul
         counts.write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}")
 
     run_available(matching.writeStream.foreachBatch(update), f"{state_dir}/checkpoint")
-    return _latest_batch(spark, f"{state_dir}/counts").select(F.col("step").cast("int"), "devices")
+    latest = _latest_batch(spark, f"{state_dir}/counts", "step int, devices bigint")
+    return latest.select(F.col("step").cast("int"), F.col("devices").cast("long"))
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL
