@@ -18,8 +18,8 @@ def _norm(v, digits):
             return "inf" if v > 0 else "-inf"
         return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        # Spark hands back naive local times and DuckDB aware ones; compare both in UTC
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
