@@ -15,9 +15,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """Broadcast ``df`` only after counting it; above ``max_rows`` a shuffle join is used.
 
     The count is one small job over the lookup side, which gives the broadcast a proven
-    size bound instead of trusting file-size estimates.
+    size bound instead of trusting file-size estimates.  It stops after ``max_rows + 1``
+    rows, so a lookup side that turns out to be large is never counted in full.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def left_lookup(left: DataFrame, lookup: DataFrame, on: Sequence[str], defaults: dict[str, object] | None = None,
