@@ -1,0 +1,2 @@
+"""Column expressions (text checks, UTC days, geohash cells, distances) and SQL-callable
+functions."""

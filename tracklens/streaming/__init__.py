@@ -1,0 +1 @@
+"""Structured Streaming sources (table folders or Kafka) and the streaming jobs."""
