@@ -89,3 +89,12 @@ def test_publish_and_enrich_match_batch(spark, small, same_as_sql):
     same_as_sql(jobs.stream_geo_enrich(spark, small), geo_jobs.cell_pick_sql("DESC"), small)
     keys = jobs.stream_publish_log(spark, small).select(F.col("msg_key").cast("long")).distinct().count()
     assert keys == read_table(spark, small, "app_log").select("log_id").distinct().count()
+
+
+def test_parsed_plus_quarantined_equal_the_topic(spark, small, tmp_path):
+    sink = str(tmp_path / "parsed")
+    valid = jobs.stream_value_json_extract(spark, small, sink=sink).count()
+    quarantined = spark.read.parquet(sink).where("status = 'invalid'").select("kafka_partition", "msg_offset")
+    topic_rows = read_table(spark, small, "stream_messages").where("topic = 'app-events'").count()
+    assert valid + quarantined.count() == topic_rows
+    assert quarantined.where("kafka_partition IS NULL OR msg_offset IS NULL").count() == 0

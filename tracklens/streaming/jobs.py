@@ -189,10 +189,12 @@ def parse_event_values(messages: DataFrame) -> DataFrame:
         get("$.properties.productId", "string").alias("product_id"))
 
 
-def stream_value_json_extract(spark: SparkSession, base: str, topic: str = "app-events") -> DataFrame:
+def stream_value_json_extract(spark: SparkSession, base: str, topic: str = "app-events",
+                              sink: str | None = None) -> DataFrame:
     """Typed event fields of the topic's valid JSON values; invalid records are quarantined
     with their partition and offset in the sink's ``status=invalid`` folder."""
-    sink, checkpoint = work_path(spark, "parsed-events"), work_path(spark, "parse-checkpoint")
+    sink = sink or work_path(spark, "parsed-events")
+    checkpoint = work_path(spark, "parse-checkpoint")
     parsed = parse_event_values(_messages(spark, base).where(F.col("topic") == topic))
     run_available(parsed.writeStream.format("parquet").option("path", sink).partitionBy("status"), checkpoint)
     return (spark.read.parquet(sink).where(F.col("status") == "valid")
