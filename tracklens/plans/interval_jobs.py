@@ -82,7 +82,9 @@ def replay_days(spark: SparkSession, initial: str, active: DataFrame, first: dt.
     ``root/day=d`` holding the rows closed on ``d`` (``state=closed``) and the rows open
     after it (``state=open``); the full history as of ``d`` is the initial closed rows
     plus all closed parts up to ``d`` plus ``d``'s open part.  A rerun with the same
-    ``root`` skips the days already written and continues from the last complete one.
+    ``root`` skips the days already written (those with a success marker) and continues
+    from the last complete one; a day whose write was cut off left only uncommitted
+    temporary files, so it is simply written again.
     Every day reads the previous day's written open rows, so the plan never grows with
     the number of days and a lost executor costs at most one day's work.
     """
@@ -96,7 +98,7 @@ def replay_days(spark: SparkSession, initial: str, active: DataFrame, first: dt.
             state = F.when(F.col("end_date") == F.lit(intervals.OPEN_END), F.lit("open")).otherwise(F.lit("closed"))
             line = F.concat_ws(",", *[F.col(c).cast("string") for c in intervals.HISTORY_COLUMNS])
             (merged.select(line.alias("value"), state.alias("state"))
-             .write.mode("errorifexists").partitionBy("state").text(folder))
+             .write.mode("append").partitionBy("state").text(folder))
             for part in ("open", "closed"):
                 # a state with no rows writes no folder; create it empty so every day reads alike
                 _ensure_folder(spark, f"{folder}/state={part}")

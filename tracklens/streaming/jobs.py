@@ -2,8 +2,10 @@
 
 Every query keeps its progress in its own checkpoint folder and writes to an
 exactly-once sink: the file sink (which commits files per micro-batch in its metadata
-log), or ``foreachBatch`` writing to a folder named by the batch id with overwrite, so a
-batch replayed after a failure replaces its own output instead of duplicating it.
+log), or ``foreachBatch`` appending to a folder named by the batch id.  Nothing is ever
+overwritten: a batch replayed after a failure appends the same content again, and the
+readers of those folders are idempotent (minima, sketch unions and de-duplicated rows),
+so a replay changes no result.
 The jobs here run the stream until all available input is processed
 (``availableNow``) and return the final result read back from the sink; pointed at a
 folder or topic that keeps growing, the same queries run continuously.
@@ -233,11 +235,12 @@ def stream_hll_daily_active(spark: SparkSession, base: str) -> DataFrame:
     out, checkpoint = work_path(spark, "daily-sketches"), work_path(spark, "sketch-checkpoint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{out}/batch={batch_id}")
 
     run_available(sketches.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
     latest = _latest_batch(spark, out, "day date, sketch binary")
-    return latest.select("day", F.hll_sketch_estimate("sketch").cast("long").alias("devices_est"))
+    merged = latest.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("day", F.hll_sketch_estimate("sketch").cast("long").alias("devices_est"))
 
 
 def _latest_batch(spark: SparkSession, out: str, empty_schema: str) -> DataFrame:
@@ -264,14 +267,19 @@ def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     return sorted(ids)
 
 
+def _depth_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """One row per device from a depth folder (a replayed batch may have appended twice)."""
+    return spark.read.parquet(path).groupBy("device_id").agg(F.max("depth").alias("depth"))
+
+
 def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRule] = PURCHASE_FUNNEL,
                          state_dir: str | None = None, buckets: int = 16) -> DataFrame:
     """Funnel step counts kept up to date while the log arrives; late rows count where their
     ts places them.
 
-    State lives in tables under ``state_dir``, written per micro-batch into folders named
-    by the batch id (a replayed batch overwrites its own folders, so a restart neither
-    loses nor double-counts rows):
+    State lives in tables under ``state_dir``, appended per micro-batch into folders named
+    by the batch id.  A replayed batch appends the same rows again, which changes no
+    minimum and is removed by the readers, so a restart neither loses nor double-counts:
 
     * ``matches``: the step-matching rows, narrowed to device, order and step flags and
       partitioned by a hash bucket of the device, so a batch reads back only the buckets
@@ -297,7 +305,7 @@ def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRul
 
     def update(batch: DataFrame, batch_id: int) -> None:
         path = f"{state_dir}/matches/batch={batch_id}"
-        batch.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        batch.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
         batch = spark.read.parquet(path)
         # at most `buckets` values, so this list is small by construction
         touched_buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
@@ -309,19 +317,19 @@ def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRul
         fresh = funnel_depth(rows, ["device_id"], ("ts", "log_id"), conditions, materialize=False)
         earlier = [b for b in _batch_ids(spark, f"{state_dir}/depths") if b < batch_id]
         if earlier:
-            previous = spark.read.parquet(f"{state_dir}/depths/batch={earlier[-1]}")
+            previous = _depth_snapshot(spark, f"{state_dir}/depths/batch={earlier[-1]}")
             depths = previous.join(touched, "device_id", "left_anti").unionByName(fresh)
         else:
             depths = fresh
-        depths.write.mode("overwrite").parquet(f"{state_dir}/depths/batch={batch_id}")
-        stored_depths = spark.read.parquet(f"{state_dir}/depths/batch={batch_id}")
+        depths.write.mode("append").parquet(f"{state_dir}/depths/batch={batch_id}")
+        stored_depths = _depth_snapshot(spark, f"{state_dir}/depths/batch={batch_id}")
         counts = (stored_depths.select(F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("step"))
                   .groupBy("step").agg(F.count(F.lit(1)).cast("long").alias("devices")))
-        counts.write.mode("overwrite").parquet(f"{state_dir}/counts/batch={batch_id}")
+        counts.write.mode("append").parquet(f"{state_dir}/counts/batch={batch_id}")
 
     run_available(matching.writeStream.foreachBatch(update), f"{state_dir}/checkpoint")
     latest = _latest_batch(spark, f"{state_dir}/counts", "step int, devices bigint")
-    return latest.select(F.col("step").cast("int"), F.col("devices").cast("long"))
+    return latest.select(F.col("step").cast("int"), F.col("devices").cast("long")).distinct()
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL
