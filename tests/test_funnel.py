@@ -134,3 +134,11 @@ def test_step_timing_against_brute_force(spark, small):
             rank = max(0, math.ceil(q * n) - 1)
             assert value in values
             assert abs(values.index(value) - rank) <= 1 or values[rank] == value
+
+
+def test_salted_chain_on_the_log(spark, medium):
+    # every key qualifies as hot, so the busiest devices (the shared test handset among them) are salted
+    rows = funnels.funnel_rows(spark.read.parquet(f"{medium}/app_log.parquet"), PURCHASE_FUNNEL)
+    got = funnel_counts(rows, ["device_id"], ["ts", "log_id"], [s.condition() for s in PURCHASE_FUNNEL],
+                        hot_min_rows=1, max_hot_keys=10, salt_buckets=8)
+    assert spark_rows(got) == duck_rows(funnels.FUNNEL_STEP_COUNTS_SQL, medium)
