@@ -61,6 +61,12 @@ def node(shingle_set: np.ndarray) -> int:
     return int(mix(np.array([mix(shingle_set).sum(), len(shingle_set)], np.uint64)).sum().view(np.int64)) or 1
 
 
+def point(shingle_set: np.ndarray) -> bytes:
+    """The numbers of shingles per group, 16 bits each; a text too large for that gets a point that no box excludes."""
+    counts = np.bincount((shingle_set % np.uint64(GROUPS)).astype(int), minlength=GROUPS)
+    return (np.full(GROUPS, 65535) if counts.max() > 65535 else counts).astype(np.uint16).tobytes()
+
+
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """Shingles of many texts: those seen in at least 1 of 500 texts of some batch, at most ``COMMON``, sorted."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +75,8 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
             often = times >= max(4, batch.num_rows / 500)
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
 
-    top = (docs.select("text").mapInArrow(count, "shingle bigint, times bigint").groupBy("shingle").agg(F.sum("times").alias("times"))
+    # a tenth of the texts shows well enough which shingles are common
+    top = (docs.select("text").sample(0.1, seed=1).mapInArrow(count, "shingle bigint, times bigint").groupBy("shingle").agg(F.sum("times").alias("times"))
            .orderBy(F.desc("times"), "shingle").limit(COMMON).select("shingle").toArrow())
     return np.sort(top.column(0).to_numpy().view(np.uint64))
 
@@ -121,7 +128,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {node(s): s.view(np.int64) for _, s in shingle_sets(batch.column(0)) if wanted.maybe(np.array([node(s)]))[0]}
+            sets = {n: s.view(np.int64) for n, s in ((node(s), s) for _, s in shingle_sets(batch.column(0))) if wanted.maybe(np.array([n]))[0]}
             yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.list_(pa.int64()))], ["node", "shingles"])
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -143,7 +150,7 @@ def _possible(pairs: DataFrame, points: DataFrame) -> DataFrame:
     def bound(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                ca, cb = (np.frombuffer(b"".join(frame[c]), np.int32).reshape(-1, GROUPS) for c in ("ca", "cb"))
+                ca, cb = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(-1, GROUPS) for c in ("ca", "cb"))
                 yield frame.loc[np.minimum(ca, cb).sum(1, dtype=np.int64) >= OVERLAP * frame["both"].to_numpy(), ["a", "b"]]
 
     return rows.mapInPandas(bound, "a bigint, b bigint")
@@ -159,18 +166,18 @@ def box_search(held: pd.DataFrame, asked: pd.DataFrame) -> tuple[np.ndarray, np.
     for frame in (held, asked):
         size = frame["size"].to_numpy()
         order = np.lexsort((size, frame["component"].to_numpy()))
-        points = np.stack([np.frombuffer(c, np.int32) for c in frame["counts"]])[order]
+        points = np.stack([np.frombuffer(c, np.uint16) for c in frame["counts"]])[order]
         cuts = np.arange(0, len(order), LEAF)
         sides.append((order, points, size[order], frame["component"].to_numpy()[order], cuts, np.maximum.reduceat(points, cuts), np.minimum.reduceat(size[order], cuts)))
     (oa, pa_, na, ca, cuts_a, box_a, least_a), (ob, pb, nb, cb, cuts_b, box_b, least_b) = sides
     out_a, out_b = [], []
     for k, at in enumerate(cuts_a):
-        allowed = np.minimum(box_a[k], box_b).sum(1) >= OVERLAP * (least_a[k] + least_b)
+        allowed = np.minimum(box_a[k], box_b).sum(1, dtype=np.int64) >= OVERLAP * (least_a[k] + least_b)
         for other in cuts_b[allowed]:
             x, y = slice(at, at + LEAF), slice(other, other + LEAF)
             differ = ca[x][:, None] != cb[y][None]
             if differ.any():
-                overlap = np.minimum(pa_[x][:, None], pb[y][None]).sum(2)
+                overlap = np.minimum(pa_[x][:, None], pb[y][None]).sum(2, dtype=np.int64)
                 i, j = np.nonzero(differ & (overlap >= OVERLAP * (na[x][:, None] + nb[y][None])))
                 out_a.append(oa[at + i])
                 out_b.append(ob[other + j])
@@ -178,8 +185,8 @@ def box_search(held: pd.DataFrame, asked: pd.DataFrame) -> tuple[np.ndarray, np.
     return np.concatenate([none, *out_a]), np.concatenate([none, *out_b])
 
 
-def _between_groups(under: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) in different groups under one pivot; ``under``: pivot, node, component, size, counts."""
+def _between_groups(under: DataFrame, points: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b) in different groups under one pivot; ``under``: pivot, node, component."""
     own = under.where("node = pivot").select("pivot", F.col("component").alias("main"))
     texts = under.join(own, "pivot")
     outside = (F.col("component") != F.col("main")).cast("int")
@@ -200,7 +207,7 @@ def _between_groups(under: DataFrame) -> DataFrame:
         a, b = sides[0]["node"].to_numpy()[i], sides[1]["node"].to_numpy()[j]
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    return (rows.select("pivot", "block", "ask", "asked", "node", "component", "size", "counts")
+    return (rows.select("pivot", "block", "ask", "asked", "node", "component").join(points, "node")
             .groupBy("pivot", "block", "ask").applyInPandas(search, "a bigint, b bigint").distinct())
 
 
@@ -216,7 +223,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                 nodes.append(node(s))
                 sizes.append(len(s))
                 near = len(s) > 0 and met.maybe(np.array(nodes[-1:]))[0]
-                counts.append(np.bincount((s % np.uint64(GROUPS)).astype(int), minlength=GROUPS).astype(np.int32).tobytes() if near else None)
+                counts.append(point(s) if near else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
                                              ["doc_id", "node", "size", "counts"])
 
@@ -232,8 +239,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     under = (members.join(several, "pivot").join(groups.withColumnRenamed("id", "node"), "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     mixed = under.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("pivot")
-    under = under.join(mixed, "pivot").join(points, "node")
-    more = _verified(docs, saved(_between_groups(under), "box-pairs"))
+    more = _verified(docs, saved(_between_groups(under.join(mixed, "pivot"), points), "box-pairs"))
     final = components(links.unionByName(more))
 
     ids = texts.join(final.withColumnRenamed("id", "node"), "node", "left").select("doc_id", "size", F.coalesce("component", "node").alias("group"))
