@@ -62,9 +62,24 @@ def node(shingle_set: np.ndarray) -> int:
 
 
 def point(shingle_set: np.ndarray) -> bytes:
-    """The numbers of shingles per group, 16 bits each; a text too large for that gets a point that no box excludes."""
-    counts = np.bincount((shingle_set % np.uint64(GROUPS)).astype(int), minlength=GROUPS)
-    return (np.full(GROUPS, 65535) if counts.max() > 65535 else counts).astype(np.uint16).tobytes()
+    """The numbers of shingles per group, 16 bits each.
+
+    Longer texts get a finer point, with a power of two times ``GROUPS`` coordinates; summing
+    them up gives the coarser ones.
+    """
+    fine = GROUPS << max(0, int(len(shingle_set) / (4 * GROUPS)).bit_length())
+    return np.bincount((shingle_set % np.uint64(fine)).astype(int), minlength=fine).clip(0, 65535).astype(np.uint16).tobytes()
+
+
+def coarser(counts: np.ndarray, groups: int) -> np.ndarray:
+    return counts.reshape(-1, groups).sum(0, dtype=np.int64)
+
+
+def overlap_bound(a: bytes, b: bytes) -> int:
+    """The most shingles that two texts with these points can share."""
+    x, y = np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16)
+    groups = min(len(x), len(y))
+    return int(np.minimum(coarser(x, groups), coarser(y, groups)).sum())
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
@@ -150,8 +165,8 @@ def _possible(pairs: DataFrame, points: DataFrame) -> DataFrame:
     def bound(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                ca, cb = (np.frombuffer(b"".join(frame[c]), np.uint16).reshape(-1, GROUPS) for c in ("ca", "cb"))
-                yield frame.loc[np.minimum(ca, cb).sum(1, dtype=np.int64) >= OVERLAP * frame["both"].to_numpy(), ["a", "b"]]
+                most = np.array([overlap_bound(x, y) for x, y in zip(frame["ca"], frame["cb"])])
+                yield frame.loc[most >= OVERLAP * frame["both"].to_numpy(), ["a", "b"]]
 
     return rows.mapInPandas(bound, "a bigint, b bigint")
 
@@ -166,7 +181,7 @@ def box_search(held: pd.DataFrame, asked: pd.DataFrame) -> tuple[np.ndarray, np.
     for frame in (held, asked):
         size = frame["size"].to_numpy()
         order = np.lexsort((size, frame["component"].to_numpy()))
-        points = np.stack([np.frombuffer(c, np.uint16) for c in frame["counts"]])[order]
+        points = np.stack([coarser(np.frombuffer(c, np.uint16), GROUPS) for c in frame["counts"]])[order]
         cuts = np.arange(0, len(order), LEAF)
         sides.append((order, points, size[order], frame["component"].to_numpy()[order], cuts, np.maximum.reduceat(points, cuts), np.minimum.reduceat(size[order], cuts)))
     (oa, pa_, na, ca, cuts_a, box_a, least_a), (ob, pb, nb, cb, cuts_b, box_b, least_b) = sides
@@ -182,7 +197,12 @@ def box_search(held: pd.DataFrame, asked: pd.DataFrame) -> tuple[np.ndarray, np.
                 out_a.append(oa[at + i])
                 out_b.append(ob[other + j])
     none = np.zeros(0, int)
-    return np.concatenate([none, *out_a]), np.concatenate([none, *out_b])
+    i, j = np.concatenate([none, *out_a]), np.concatenate([none, *out_b])
+    # single points are compared once more, at their full resolution
+    fine_a, fine_b, size_a, size_b = (f[c].to_numpy() for c in ("counts", "size") for f in (held, asked))
+    most = np.array([overlap_bound(fine_a[x], fine_b[y]) for x, y in zip(i, j)], np.int64)
+    good = most >= OVERLAP * (size_a[i] + size_b[j])
+    return i[good], j[good]
 
 
 def _between_groups(under: DataFrame, points: DataFrame) -> DataFrame:
