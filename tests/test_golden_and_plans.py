@@ -1,7 +1,5 @@
 """Small golden cases and plan-shape checks for the core operators."""
 
-from collections import Counter
-
 from pyspark.sql import functions as F
 
 from tracklens.operators.ranking import group_ranks
@@ -10,15 +8,12 @@ from tracklens.plans.user_jobs import word_count
 
 
 def test_word_count_golden(spark, tmp_path):
-    lines = ["doit edu doitedu doit doit doit edu", "doit edu has a greate   man his name is deep as the sea",
-             "spark spark spark", "flink flink", "greate"]
+    lines = ["red green red blue", "  blue red   Red", "", "yellow green red"]
     (tmp_path / "words.txt").write_text("\n".join(lines), encoding="utf-8")
     counts = dict(tuple(r) for r in word_count(spark, str(tmp_path / "words.txt"), str(tmp_path / "out")).collect())
-    assert sum(counts.values()) == 26 and len(counts) == 16
-    assert sorted(counts.values(), reverse=True)[:5] == [5, 3, 3, 2, 2]
-    assert Counter(counts.values())[1] == 11
+    assert counts == {"red": 4, "green": 2, "blue": 2, "Red": 1, "yellow": 1}
     written = (tmp_path / "out").glob("part-*")
-    assert sum(len(p.read_text().splitlines()) for p in written) == 16
+    assert sum(len(p.read_text().splitlines()) for p in written) == 5
 
 
 def test_word_count_separators(spark, tmp_path):
@@ -29,12 +24,12 @@ def test_word_count_separators(spark, tmp_path):
 
 
 def test_leaderboard_golden(spark):
-    scores = [("m1", 95.0), ("m2", 96.6), ("m3", 97.5), ("m4", 98.5), ("m5", 60.5), ("m6", 57.5), ("m7", 99.5)]
+    scores = [("ash", 12.0), ("birch", 40.5), ("cedar", 7.25), ("elm", 40.5), ("fir", 31.0)]
     df = spark.createDataFrame([("board", m, s) for m, s in scores], "board string, member string, score double")
     asc = {r.member: r.rank for r in group_ranks(df, ["board"], [F.col("score").asc(), F.col("member").asc()]).collect()}
-    assert sorted(scores, key=lambda x: asc[x[0]])[:3] == [("m6", 57.5), ("m5", 60.5), ("m1", 95.0)]
+    assert sorted(asc, key=asc.get) == ["cedar", "ash", "fir", "birch", "elm"]
     desc = {r.member: r.rank for r in group_ranks(df, ["board"], [F.col("score").desc(), F.col("member").desc()]).collect()}
-    assert desc["m3"] == 2
+    assert desc["elm"] == 0 and desc["birch"] == 1 and desc["fir"] == 2
 
 
 def _plan(df):

@@ -45,19 +45,15 @@ def test_jdbc_range_read_returns_each_row_once(spark):
 
 
 def test_inverse_distance_golden(spark):
-    # the seven feature rows of the similarity example: (1,2), (1,4), (1,7) have known scores
-    rows = [(1, 18, 172, 120, 98, 68.8), (2, 28, 175, 120, 97, 69.8), (3, 30, 180, 130, 94, 88.8),
-            (4, 18, 168, 110, 98, 68.8), (5, 26, 165, 120, 98, 68.9), (6, 27, 182, 135, 95, 89.8),
-            (7, 19, 171, 122, 99, 68.8)]
-    df = spark.createDataFrame([(r[0], *map(float, r[1:])) for r in rows],
-                               "id long, a double, b double, c double, d double, e double")
+    # distances 5 and 13 from the first point, and the root of 68 between the others
+    df = spark.createDataFrame([(1, 0.0, 0.0), (2, 3.0, 4.0), (3, 5.0, 12.0)], "id long, a double, b double")
     fn = register_inverse_distance(spark)
     df.createOrReplaceTempView("feature_rows")
-    pairs = spark.sql(f"""SELECT x.id AS i, y.id AS j, {fn}(array(x.a, x.b, x.c, x.d, x.e), array(y.a, y.b, y.c, y.d, y.e)) AS s
+    pairs = spark.sql(f"""SELECT x.id AS i, y.id AS j, {fn}(array(x.a, x.b), array(y.a, y.b)) AS s
                           FROM feature_rows x JOIN feature_rows y ON x.id <> y.id""").collect()
     got = {(r.i, r.j): r.s for r in pairs}
-    assert len(got) == 42
-    assert round(got[(1, 2)], 6) == 0.094916 and round(got[(1, 4)], 6) == 0.092848 and round(got[(1, 7)], 6) == 0.377964
+    assert len(got) == 6
+    assert got[(1, 2)] == 1 / 5 and got[(3, 1)] == 1 / 13 and abs(got[(2, 3)] - 68 ** -0.5) < 1e-12
     edge = spark.sql(f"SELECT {fn}(array(1D, 2D), array(1D, 2D)), {fn}(array(1D, NULL), array(1D, 2D)), "
                      f"{fn}(array(1D), array(1D, 2D))").first()
     assert math.isinf(edge[0]) and edge[1] is None and edge[2] is None
@@ -65,11 +61,11 @@ def test_inverse_distance_golden(spark):
 
 def test_zero_filled_average_golden(spark):
     fn = register_zero_filled_avg(spark)
-    df = spark.createDataFrame([("tank", 500.0), ("tank", 300.0), ("tank", 500.0), ("war", 600.0), ("war", 400.0),
-                                ("x", None), ("x", 4.0)], "role string, energy double")
-    df.createOrReplaceTempView("energies")
-    got = dict(tuple(r) for r in spark.sql(f"SELECT role, {fn}(energy) FROM energies GROUP BY role").collect())
-    assert abs(got["tank"] - 433.333333) < 1e-5 and got["war"] == 500.0 and got["x"] == 2.0
+    df = spark.createDataFrame([("oak", 10.0), ("oak", 20.0), ("oak", 60.0), ("pine", 7.0), ("yew", None), ("yew", 9.0)],
+                               "kind string, height double")
+    df.createOrReplaceTempView("heights")
+    got = dict(tuple(r) for r in spark.sql(f"SELECT kind, {fn}(height) FROM heights GROUP BY kind").collect())
+    assert got == {"oak": 30.0, "pine": 7.0, "yew": 4.5}
 
 
 def test_scalar_helpers(spark):

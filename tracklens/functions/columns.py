@@ -38,7 +38,7 @@ def day_start_millis(day: str) -> int:
 def only_digits(col: Column | str) -> Column:
     """True when the value is a non-empty run of ASCII digits."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike("^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def zero_pad(col: Column | str, width: int) -> Column:

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts, co-grouping and presence-flagged outer joins."""
+"""Join helpers: lookups, co-grouping and presence-flagged outer joins."""
 
 from __future__ import annotations
 
@@ -7,24 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides at or below this many rows are broadcast; larger ones take a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
+def left_lookup(left: DataFrame, lookup: DataFrame, on: Sequence[str], defaults: dict[str, object] | None = None) -> DataFrame:
+    """Left join to a lookup table, filling missed columns with ``defaults``.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above ``max_rows`` a shuffle join is used.
-
-    The count is one small job over the lookup side, which gives the broadcast a proven
-    size bound instead of trusting file-size estimates.  It stops after ``max_rows + 1``
-    rows, so a lookup side that turns out to be large is never counted in full.
+    Adaptive execution broadcasts the lookup side if its measured bytes allow that.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def left_lookup(left: DataFrame, lookup: DataFrame, on: Sequence[str], defaults: dict[str, object] | None = None,
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left join to a lookup table, filling missed columns with ``defaults``."""
-    joined = left.join(broadcast_if_small(lookup, max_rows), list(on), "left")
+    joined = left.join(lookup, list(on), "left")
     for col, value in (defaults or {}).items():
         joined = joined.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
     return joined

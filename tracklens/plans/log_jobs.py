@@ -17,7 +17,7 @@ LOG_COLUMNS = [f.name for f in SCHEMAS["app_log"].fields]
 
 def app_log_dedupe(spark: SparkSession, base: str) -> DataFrame:
     """Drop resent copies (one row per log_id, all columns kept) and store the result as a table."""
-    deduped = app_log(spark, base, spread=True).dropDuplicates(["log_id"])
+    deduped = app_log(spark, base).dropDuplicates(["log_id"])
     path = work_path(spark, "app-log-deduped")
     files.write_parquet(deduped, path)
     return files.read_parquet(spark, path, SCHEMAS["app_log"])
@@ -42,17 +42,14 @@ def app_log_validation(spark: SparkSession, base: str) -> DataFrame:
     table (all original columns) and the other folders form the quarantine table.
     """
     path = work_path(spark, "app-log-checked")
-    checked = app_log(spark, base, spread=True).withColumn("status", validation_status())
+    checked = app_log(spark, base).withColumn("status", validation_status())
     files.write_parquet(checked, path, partition_by=["status"])
-    clean = files.read_parquet(spark, f"{path}/status=ok", SCHEMAS["app_log"])
-    quarantine = spark.read.parquet(path).where(F.col("status") != "ok")
-    return (clean.select("log_id", F.lit("ok").alias("status"))
-            .unionByName(quarantine.select("log_id", "status")))
+    return files.read_parquet(spark, path, checked.schema).select("log_id", "status")
 
 
 def parquet_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Write the app log to a new Parquet folder and read it back with the written schema."""
-    return files.parquet_roundtrip(spark, app_log(spark, base, spread=True), work_path(spark, "app-log-parquet"))
+    return files.parquet_roundtrip(spark, app_log(spark, base), work_path(spark, "app-log-parquet"))
 
 
 def sample_log_rows(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -114,7 +111,7 @@ def event_partition_dynamic(spark: SparkSession, base: str) -> DataFrame:
     path = work_path(spark, "app-log-by-day")
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["app_log"].fields)
     catalog.create_partitioned_table(spark, name, ddl, "dt", "STRING", path)
-    rows = app_log(spark, base, spread=True).withColumn("dt", F.date_format(utc_day("ts"), "yyyy-MM-dd"))
+    rows = app_log(spark, base).withColumn("dt", F.date_format(utc_day("ts"), "yyyy-MM-dd"))
     catalog.insert_dynamic_partitions(spark, rows, name, LOG_COLUMNS, "dt")
     return spark.table(name).groupBy("dt").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 

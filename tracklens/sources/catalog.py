@@ -33,7 +33,8 @@ def insert_dynamic_partitions(spark: SparkSession, df: DataFrame, name: str, col
     view = f"{name}_dynamic_src"
     df.createOrReplaceTempView(view)
     cols = ", ".join(columns)
-    spark.sql(f"INSERT INTO {name} PARTITION ({partition_col}) SELECT {cols}, {partition_col} FROM {view}")
+    # large partitions are split and small ones merged, so that tasks don't each write a file per partition
+    spark.sql(f"INSERT INTO {name} PARTITION ({partition_col}) SELECT /*+ REBALANCE({partition_col}) */ {cols}, {partition_col} FROM {view}")
     spark.catalog.dropTempView(view)
 
 

@@ -100,22 +100,9 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
-    """Read table ``name`` from the folder ``base`` with its declared schema.
-
-    With ``spread``, a table whose files split into fewer scan partitions than the
-    session's default parallelism (for example one large file written as a single row
-    group) is redistributed round-robin so that the work after the scan uses every
-    core.  A table stored as many files already has enough partitions and is left
-    untouched, so this never adds a shuffle to a large scan.  Worth it for row-wise work
-    (tagging, enrichment, writes); aggregations already reduce data inside the scan task.
-    """
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read table ``name`` from the folder ``base``, with its declared schema if it has one."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(base, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(base, name))

@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tracklens.functions.columns import has_text, utc_day, zero_pad
 from tracklens.functions.geo import geohash6
 from tracklens.operators import geo
-from tracklens.operators.joins import broadcast_if_small
 from tracklens.operators.funnel import PURCHASE_FUNNEL, StepRule, funnel_depth
 from tracklens.session import work_path
 from tracklens.sources.tables import SCHEMAS, read_table
@@ -49,6 +48,8 @@ def run_available(writer, checkpoint: str, batches: int | None = None) -> Stream
             progress = query.lastProgress
             if progress is not None and progress.get("batchId", -1) >= batches - 1 and progress.get("numInputRows", 0) > 0:
                 break
+            if query.status["message"] == "Waiting for data to arrive" and not query.status["isDataAvailable"]:
+                break                                # nothing (more) to read
             query.awaitTermination(0.2)
         query.stop()
     if query.exception() is not None:
@@ -74,7 +75,7 @@ PUBLISHED_VALUE = T.StructType([T.StructField("deviceId", T.StringType()), T.Str
                                 T.StructField("timeStamp", T.LongType())])
 
 
-def stream_publish_log(spark: SparkSession, base: str, kafka_servers: str | None = None) -> DataFrame:
+def stream_publish_log(spark: SparkSession, base: str, kafka_servers: str | None = None, folder: str | None = None) -> DataFrame:
     """Publish every app log row as a keyed message on the app-events topic.
 
     With ``kafka_servers`` the records go to Kafka; otherwise to a file sink that stands
@@ -82,7 +83,8 @@ def stream_publish_log(spark: SparkSession, base: str, kafka_servers: str | None
     device_id, event_id, ts``.
     """
     records = publish_records(table_stream(spark, base, "app_log"))
-    checkpoint = work_path(spark, "publish-checkpoint")
+    folder = folder or work_path(spark, "publish")
+    checkpoint = f"{folder}/checkpoint"
     if kafka_servers:
         writer = records.writeStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
         run_available(writer, checkpoint)
@@ -90,9 +92,9 @@ def stream_publish_log(spark: SparkSession, base: str, kafka_servers: str | None
             .option("subscribe", "app-events").load() \
             .select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
     else:
-        out = work_path(spark, "published")
+        out = f"{folder}/records"
         run_available(records.writeStream.format("parquet").option("path", out), checkpoint)
-        back = spark.read.parquet(out)
+        back = spark.read.schema(records.schema).parquet(out)
     parsed = F.from_json("value", PUBLISHED_VALUE)
     return back.select("topic", F.col("key").alias("msg_key"), parsed["deviceId"].alias("device_id"),
                        parsed["eventId"].alias("event_id"), parsed["timeStamp"].alias("ts"))
@@ -122,11 +124,15 @@ def _has_commits(spark: SparkSession, checkpoint: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def stream_consume_messages(spark: SparkSession, base: str, start: str = "earliest") -> DataFrame:
-    """Consume the message log: ``topic, msg_key, value, kafka_partition, msg_offset`` of every record."""
-    sink, checkpoint = work_path(spark, "consumed"), work_path(spark, "consume-checkpoint")
-    consume(spark, _messages(spark, base), sink, checkpoint, start)
-    return spark.read.parquet(sink).select(*MESSAGE_COLUMNS)
+def stream_consume_messages(spark: SparkSession, base: str, start: str = "earliest", folder: str | None = None) -> DataFrame:
+    """Consume the message log: ``topic, msg_key, value, kafka_partition, msg_offset`` of every record.
+
+    ``folder`` holds the sink and the position; a second run with it goes on where the first stopped.
+    """
+    folder = folder or work_path(spark, "consume")
+    messages = _messages(spark, base)
+    consume(spark, messages, f"{folder}/records", f"{folder}/checkpoint", start)
+    return spark.read.schema(messages.schema).parquet(f"{folder}/records").select(*MESSAGE_COLUMNS)
 
 
 def stream_fanout_restart(spark: SparkSession, base: str, topic: str = "app-events") -> DataFrame:
@@ -194,26 +200,30 @@ def parse_event_values(messages: DataFrame) -> DataFrame:
 def stream_value_json_extract(spark: SparkSession, base: str, topic: str = "app-events",
                               sink: str | None = None) -> DataFrame:
     """Typed event fields of the topic's valid JSON values; invalid records are quarantined
-    with their partition and offset in the sink's ``status=invalid`` folder."""
-    sink = sink or work_path(spark, "parsed-events")
-    checkpoint = work_path(spark, "parse-checkpoint")
+    with their partition and offset in the sink's ``status=invalid`` folder.
+
+    The position is kept beside the sink, in ``<sink>-checkpoint``: a second run with the
+    same sink adds only new records."""
+    sink = (sink or work_path(spark, "parsed-events")).rstrip("/")
+    checkpoint = f"{sink}-checkpoint"
     parsed = parse_event_values(_messages(spark, base).where(F.col("topic") == topic))
     run_available(parsed.writeStream.format("parquet").option("path", sink).partitionBy("status"), checkpoint)
-    return (spark.read.parquet(sink).where(F.col("status") == "valid")
+    return (spark.read.schema(parsed.schema).parquet(sink).where(F.col("status") == "valid")
             .select("kafka_partition", "msg_offset", "device_id", "event_id", "event_ts", "keywords", "product_id"))
 
 
 # ------------------------------------------------------------------ enrichment
 
-def stream_geo_enrich(spark: SparkSession, base: str) -> DataFrame:
+def stream_geo_enrich(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Enrich the streaming app log by geohash cell (highest place_id per cell) and write
     JSON lines; the dictionary is a static table joined to every micro-batch."""
     dictionary = geo.pick_per_cell(geo.geo_dictionary(read_table(spark, base, "places")), "last")
     tagged = table_stream(spark, base, "app_log").withColumn("geo", geohash6("latitude", "longitude"))
-    enriched = tagged.join(broadcast_if_small(dictionary), "geo", "left")
+    enriched = tagged.join(dictionary, "geo", "left")
     for c in geo.NAME_COLS:
         enriched = enriched.withColumn(c, F.coalesce(F.col(c), F.lit("")))
-    sink, checkpoint = work_path(spark, "enriched-json"), work_path(spark, "enrich-checkpoint")
+    folder = folder or work_path(spark, "enrich")    # sink and position; a second run goes on from there
+    sink, checkpoint = f"{folder}/records", f"{folder}/checkpoint"
     run_available(enriched.writeStream.format("json").option("path", sink), checkpoint)
     schema = T.StructType(list(SCHEMAS["app_log"].fields) + [T.StructField("geo", T.StringType()),
                                                              T.StructField("place_id", T.LongType())]
@@ -224,7 +234,7 @@ def stream_geo_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ stateful counts
 
-def stream_hll_daily_active(spark: SparkSession, base: str) -> DataFrame:
+def stream_hll_daily_active(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Approximate distinct devices per UTC day, kept as sketches in the streaming state.
 
     Late rows update their own day (no watermark: the state holds one sketch per day).
@@ -232,7 +242,8 @@ def stream_hll_daily_active(spark: SparkSession, base: str) -> DataFrame:
     """
     rows = table_stream(spark, base, "app_log").where(has_text("device_id") & F.col("ts").isNotNull())
     sketches = rows.groupBy(utc_day("ts").alias("day")).agg(F.hll_sketch_agg("device_id", 14).alias("sketch"))
-    out, checkpoint = work_path(spark, "daily-sketches"), work_path(spark, "sketch-checkpoint")
+    folder = folder or work_path(spark, "daily-active")  # sketches and position; a second run goes on from there
+    out, checkpoint = f"{folder}/sketches", f"{folder}/checkpoint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{out}/batch={batch_id}")
@@ -306,10 +317,11 @@ def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRul
     def update(batch: DataFrame, batch_id: int) -> None:
         path = f"{state_dir}/matches/batch={batch_id}"
         batch.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
-        batch = spark.read.parquet(path)
+        schema = batch.schema                        # declared: a batch without matching rows writes no file
+        batch = spark.read.schema(schema).parquet(path)
         # at most `buckets` values, so this list is small by construction
         touched_buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
-        stored = (spark.read.parquet(f"{state_dir}/matches")
+        stored = (spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])).parquet(f"{state_dir}/matches")
                   .where((F.col("batch") <= batch_id) & F.col("bucket").isin(touched_buckets))
                   .drop("batch", "bucket"))
         touched = batch.select("device_id").distinct()
