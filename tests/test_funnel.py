@@ -65,7 +65,7 @@ def test_chain_equals_greedy_fold(spark, events, salted):
         depth = _greedy([r[3] for r in grp], 4)
         if depth:
             expected[d] = depth
-    kwargs = {"hot_min_rows": 1, "max_hot_keys": 2, "salt_buckets": 4} if salted else {}
+    kwargs = {"parts": 40} if salted else {}
     ev = _events(spark, rows or [("x", 0, 0, 9)])
     got = dict(tuple(r) for r in funnel_depth(ev, ["device_id"], ["ts", "log_id"], _steps(4), **kwargs).collect())
     assert got == expected
@@ -137,8 +137,8 @@ def test_step_timing_against_brute_force(spark, small):
 
 
 def test_salted_chain_on_the_log(spark, medium):
-    # every key qualifies as hot, so the busiest devices (the shared test handset among them) are salted
+    # with so many parts, the busiest devices (the shared test handset among them) hold more than one and are salted
     rows = funnels.funnel_rows(spark.read.parquet(f"{medium}/app_log.parquet"), PURCHASE_FUNNEL)
     got = funnel_counts(rows, ["device_id"], ["ts", "log_id"], [s.condition() for s in PURCHASE_FUNNEL],
-                        hot_min_rows=1, max_hot_keys=10, salt_buckets=8)
+                        parts=2000)
     assert spark_rows(got) == duck_rows(funnels.FUNNEL_STEP_COUNTS_SQL, medium)

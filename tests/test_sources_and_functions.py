@@ -99,10 +99,10 @@ def test_split_jdbc_read_returns_every_row_once(spark):
     assert sorted((tuple(r) for r in back.collect()), key=key) == sorted(rows, key=key)
 
 
-def test_scale_settings_grow_with_input():
+def test_scale_settings_grow_with_the_shuffle():
     from tracklens.session import scale_settings
 
-    small, large = scale_settings(10 * 1024**3), scale_settings(100 * 1024**4)
+    small, large = scale_settings(10 * 1024**3), scale_settings(2 * 1024**4)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(large["spark.sql.shuffle.partitions"]) > 400_000
+    assert int(large["spark.sql.shuffle.partitions"]) == 8_193
     assert large["spark.sql.adaptive.enabled"] == "true"

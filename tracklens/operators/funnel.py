@@ -66,12 +66,12 @@ PURCHASE_FUNNEL: tuple[StepRule, ...] = (
 
 
 def step_levels(events: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Column],
-                salt_buckets: int = 32, hot_min_rows: int = skew.DEFAULT_MIN_ROWS,
-                max_hot_keys: int = skew.DEFAULT_MAX_HOT, materialize: bool = True) -> DataFrame:
+                parts: int | None = None, materialize: bool = True) -> DataFrame:
     """One row per (key, step reached): ``keys..., step INT, reached_at STRUCT(order...)``.
 
     ``steps`` are boolean columns over ``events``; one event may satisfy several steps.
-    Rows whose order columns are null must be removed by the caller.
+    Rows whose order columns are null must be removed by the caller.  Keys with more than
+    1 / ``parts`` of the rows are salted (by default, of the shuffle partitions).
 
     The step-matching rows (keys, order and flags only) are read by every level.  With
     ``materialize`` they are written once as a Parquet table in the shared checkpoint
@@ -92,13 +92,13 @@ def step_levels(events: DataFrame, keys: Sequence[str], order: Sequence[str], st
     # pick the keys worth salting.
     per_key = matching.groupBy(*keys).agg(F.min(F.when(F.col("_s1"), F.col("_at"))).alias("_at"),
                                           F.count(F.lit(1)).alias("_rows"))
-    hot = skew.hot_keys_from_counts(per_key, keys, "_rows", hot_min_rows, max_hot_keys)
-    salted = skew.with_salt(matching, keys, hot, salt_buckets, F.col("_at"))
+    hot = skew.hot_keys_from_counts(per_key, keys, "_rows", parts)
+    salted = skew.with_salt(matching, keys, hot, F.col("_at"))
 
     level = per_key.where(F.col("_at").isNotNull()).select(*keys, "_at")
     levels = [level.withColumn("step", F.lit(1))]
     for i in range(2, len(steps) + 1):
-        thresholds = skew.fan_out(level, keys, hot, salt_buckets).withColumnRenamed("_at", "_prev")
+        thresholds = skew.fan_out(level, keys, hot).withColumnRenamed("_at", "_prev")
         candidates = (salted.where(F.col(f"_s{i}")).select(*keys, "_salt", "_at")
                       .join(thresholds, [*keys, "_salt"])
                       .where(F.col("_at") > F.col("_prev")))

@@ -2,8 +2,8 @@
 
 A single key (one shared test handset, one region, one audience) may hold a third of all
 rows.  Aggregations absorb that through partial aggregation, but joins and per-key
-ordered work would send the whole key to one task.  These helpers spread such keys over
-``buckets`` salted sub-keys while leaving ordinary keys with a single salt of 0.
+ordered work would send the whole key to one task.  These helpers cut such keys into salted
+sub-keys of about one task's share, while ordinary keys keep a single salt of 0.
 """
 
 from __future__ import annotations
@@ -13,57 +13,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MIN_ROWS = 100_000
-# At most this many keys are salted; the list is broadcast, so its size is bounded by construction.
-DEFAULT_MAX_HOT = 1_000
 
+def hot_keys_from_counts(counts: DataFrame, keys: Sequence[str], count_col: str, parts: int | None = None) -> DataFrame:
+    """``keys..., _salts`` for each key with more than 1 / ``parts`` of all rows.
 
-def hot_keys_from_counts(counts: DataFrame, keys: Sequence[str], count_col: str, min_rows: int = DEFAULT_MIN_ROWS,
-                         max_keys: int = DEFAULT_MAX_HOT) -> DataFrame:
-    """The (at most ``max_keys``) largest keys holding at least ``min_rows`` rows.
-
-    Planned lazily as a top-n over per-key counts, so it costs no extra job, and the
-    result has a proven size bound for its broadcast.  Keys beyond the top ``max_keys``
-    are simply not salted: results stay exact, only their balance is not improved.
+    ``parts`` is the number of shuffle partitions unless given.  Fewer than ``parts`` keys can
+    hold so much, so the table may be broadcast.  A key gets one salt per such share it holds.
     """
-    top = (counts.where(F.col(count_col) >= F.lit(min_rows))
-           .orderBy(F.col(count_col).desc()).limit(max_keys).select(*keys))
-    return F.broadcast(top)
+    parts = parts or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col(count_col) * parts / counts.agg(F.sum(count_col)).scalar()
+    return F.broadcast(counts.select(*keys, F.ceil(share).cast("int").alias("_salts")).where("_salts > 1"))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = DEFAULT_MIN_ROWS,
-             max_keys: int = DEFAULT_MAX_HOT) -> DataFrame:
+def hot_keys(df: DataFrame, keys: Sequence[str], parts: int | None = None) -> DataFrame:
     """Hot keys of ``df`` by row count (partially aggregated, so hot keys count cheaply)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return hot_keys_from_counts(counts, keys, "_rows", min_rows, max_keys)
+    return hot_keys_from_counts(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")), keys, "_rows", parts)
 
 
-def with_salt(df: DataFrame, keys: Sequence[str], hot: DataFrame, buckets: int, spread_by: Column) -> DataFrame:
-    """Add ``_salt``: a hash of ``spread_by`` modulo ``buckets`` on hot keys, else 0."""
-    marked = df.join(hot.withColumn("_hot", F.lit(True)), list(keys), "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(buckets)).cast("int")).otherwise(F.lit(0))
-    return marked.withColumn("_salt", salt).drop("_hot")
+def with_salt(df: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Column) -> DataFrame:
+    """Add ``_salt``: a hash of ``spread_by`` modulo the key's number of salts, 0 on ordinary keys."""
+    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1))).cast("int")
+    return df.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
 
 
-def fan_out(df: DataFrame, keys: Sequence[str], hot: DataFrame, buckets: int) -> DataFrame:
-    """Repeat each row of a hot key once per salt 0..buckets-1; other rows get salt 0.
+def fan_out(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Repeat each row of a hot key once per salt; other rows get salt 0.
 
-    ``df`` must hold one row per key (a threshold or a lookup), so the copies cost at
-    most ``buckets`` rows per hot key.
+    ``df`` must hold one row per key (a threshold or a lookup), so all copies together are at
+    most twice the number of parts.
     """
-    marked = df.join(hot.withColumn("_hot", F.lit(True)), list(keys), "left")
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    return marked.withColumn("_salt", F.explode(salts)).drop("_hot")
+    salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    return df.join(hot, list(keys), "left").withColumn("_salt", F.explode(salts)).drop("_salts")
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Column,
-                 buckets: int = 32, min_rows: int = DEFAULT_MIN_ROWS, how: str = "inner") -> DataFrame:
+                 parts: int | None = None, how: str = "inner") -> DataFrame:
     """Join many ``rows`` per key to ``per_key`` (one row per key) with hot keys salted.
 
-    Hot keys of ``rows`` are split over ``buckets`` salts by ``spread_by`` and their
-    ``per_key`` row is repeated once per salt, so no single task receives all rows of a
-    hot key.  The result carries ``_salt``; aggregate by (keys, _salt) first, then keys.
+    No task receives all rows of a hot key: they are split by ``spread_by``, and the key's
+    ``per_key`` row is repeated once per salt.  The result carries ``_salt``; aggregate by
+    (keys, _salt) first, then keys.
     """
-    hot = hot_keys(rows.select(*keys), keys, min_rows)
-    return with_salt(rows, keys, hot, buckets, spread_by).join(
-        fan_out(per_key, keys, hot, buckets), [*keys, "_salt"], how)
+    hot = hot_keys(rows.select(*keys), keys, parts)
+    return with_salt(rows, keys, hot, spread_by).join(fan_out(per_key, keys, hot), [*keys, "_salt"], how)

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracklens.functions.columns import day_start_millis, utc_day
 from tracklens.operators import intervals
@@ -17,6 +18,9 @@ from tracklens.sources import files
 from tracklens.sources.tables import read_table
 
 
+ACTIVE_DAYS = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("day", T.DateType())])
+
+
 def active_days(spark: SparkSession, base: str, first: dt.date, last: dt.date) -> DataFrame:
     """Distinct ``(device_id, day)`` with log activity in ``[first, last]`` (UTC days of ts)."""
     lo = day_start_millis(first.isoformat())
@@ -93,15 +97,15 @@ def replay_days(spark: SparkSession, initial: str, active: DataFrame, first: dt.
     day = first
     while day <= last:
         folder = _day_folder(root, day)
+        for part in ("open", "closed"):
+            # a state with no rows writes no folder; made beforehand, so a stop after the write does no harm
+            _ensure_folder(spark, f"{folder}/state={part}")
         if not _has_snapshot(spark, folder):
             merged = intervals.merge_day(open_rows, active.where(F.col("day") == F.lit(day)), day)
             state = F.when(F.col("end_date") == F.lit(intervals.OPEN_END), F.lit("open")).otherwise(F.lit("closed"))
             line = F.concat_ws(",", *[F.col(c).cast("string") for c in intervals.HISTORY_COLUMNS])
             (merged.select(line.alias("value"), state.alias("state"))
              .write.mode("append").partitionBy("state").text(folder))
-            for part in ("open", "closed"):
-                # a state with no rows writes no folder; create it empty so every day reads alike
-                _ensure_folder(spark, f"{folder}/state={part}")
         open_rows = intervals.read_history_text(spark, f"{folder}/state=open")
         day += dt.timedelta(days=1)
     return history_as_of(spark, root, initial, first, last)
@@ -128,7 +132,7 @@ def zipper_replay_days(spark: SparkSession, base: str, first: str = "2024-03-01"
         import_history(spark, base, f"{root}/history")
     if not _has_snapshot(spark, f"{root}/active"):
         files.write_parquet(active_days(spark, base, d0, d1), f"{root}/active", partition_by=["day"])
-    active = spark.read.parquet(f"{root}/active")
+    active = files.read_parquet(spark, f"{root}/active", ACTIVE_DAYS)
     return replay_days(spark, f"{root}/history", active, d0, d1, root)
 
 

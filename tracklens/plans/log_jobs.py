@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklens.functions.columns import has_text, utc_day
+from tracklens.functions.geo import geohash6
+from tracklens.operators import geo
 from tracklens.plans.common import app_log
-from tracklens.plans.duck import GOOD_DEVICE
+from tracklens.plans.duck import GOOD_DEVICE, geohash_sql
 from tracklens.session import unique_name, work_path
 from tracklens.sources import catalog, files
-from tracklens.sources.tables import SCHEMAS
+from tracklens.sources.tables import SCHEMAS, read_table
 
 LOG_COLUMNS = [f.name for f in SCHEMAS["app_log"].fields]
 
@@ -132,6 +134,36 @@ def event_partition_static(spark: SparkSession, base: str, day: str = "2024-03-0
                                                F.countDistinct("device_id").cast("long").alias("devices"))
 
 
+def load_log(log: DataFrame, places: DataFrame, table: str, quarantine: str) -> None:
+    """Add the log's new events to two catalog tables: good ones, with the names of their place, to
+    ``table`` (partitioned by day ``dt``), the others with their reason to ``quarantine``.
+
+    Events that a table already holds are left out, so a log can be loaded again, and late
+    events join the others of their own day.
+    """
+    spark = log.sparkSession
+    checked = log.dropDuplicates(["log_id"]).withColumn("status", validation_status())
+    bad = checked.where("status != 'ok'").join(spark.table(quarantine).select("log_id"), "log_id", "left_anti")
+    bad.select(*LOG_COLUMNS, F.col("status").alias("reason")).write.insertInto(quarantine)
+
+    good = checked.where("status = 'ok'").withColumn("dt", utc_day("ts")).withColumn("geo", geohash6("latitude", "longitude"))
+    new = good.join(spark.table(table).select("dt", "log_id"), ["dt", "log_id"], "left_anti")
+    named = geo.enrich_by_cell(new, geo.geo_dictionary(places), "last")
+    catalog.insert_dynamic_partitions(spark, named, table, [*LOG_COLUMNS, "province", "city", "area"], "dt")
+
+
+def log_warehouse_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the raw log into a new warehouse table, one partition per UTC day:
+    ``log_id, device_id, user_id, event_id, ts, dt, province, city, area`` read back."""
+    table, quarantine = unique_name("events"), unique_name("rejected_events")
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["app_log"].fields)
+    folder = work_path(spark, "warehouse")
+    catalog.create_partitioned_table(spark, table, f"{ddl}, province STRING, city STRING, area STRING", "dt", "DATE", f"{folder}/events")
+    spark.sql(f"CREATE TABLE {quarantine} ({ddl}, reason STRING) USING parquet LOCATION '{folder}/rejected'")
+    load_log(app_log(spark, base), read_table(spark, base, "places"), table, quarantine)
+    return spark.table(table).select("log_id", "device_id", "user_id", "event_id", "ts", "dt", "province", "city", "area")
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 APP_LOG_DEDUPE_SQL = "SELECT DISTINCT * FROM app_log"
@@ -168,3 +200,12 @@ EVENT_PARTITION_STATIC_SQL = """
 SELECT '2024-03-05' AS dt, COUNT(*) AS rows, COUNT(DISTINCT device_id) AS devices FROM app_log
 WHERE CAST(epoch_ms(ts) AS DATE) = DATE '2024-03-05'
 """
+
+LOG_WAREHOUSE_LOAD_SQL = f"""
+WITH ok AS (SELECT DISTINCT l.* FROM app_log l JOIN (SELECT DISTINCT log_id FROM ({APP_LOG_VALIDATION_SQL}) WHERE status = 'ok') v ON l.log_id = v.log_id),
+cells AS (SELECT {geohash_sql('bd09_lat', 'bd09_lng')} AS geo, max_by((province, city, area), place_id) AS p
+          FROM places WHERE bd09_lat IS NOT NULL AND bd09_lng IS NOT NULL GROUP BY 1)
+SELECT log_id, device_id, user_id, event_id, ts, CAST(epoch_ms(ts) AS DATE) AS dt,
+       coalesce(p[1], '') AS province, coalesce(p[2], '') AS city, coalesce(p[3], '') AS area
+FROM ok LEFT JOIN cells ON cells.geo = {geohash_sql('latitude', 'longitude')}
+"""

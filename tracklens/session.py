@@ -73,14 +73,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
-    """Spark settings sized for reading ``input_bytes`` of Parquet on a cluster.
+def scale_settings(shuffled_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Spark settings for jobs whose largest shuffle moves ``shuffled_bytes``.
 
-    Shuffles start with about one partition per ``target_partition_bytes`` of input (at
+    That is what remains after filters, column pruning and partial aggregation, usually far less
+    than the input.  Shuffles start with about one partition per ``target_partition_bytes`` (at
     least 200) and adaptive execution coalesces them to that advisory size and splits
     skewed ones, so partitions fit comfortably in executor memory whatever the scale.
     """
-    partitions = max(200, int(input_bytes // target_partition_bytes) + 1)
+    partitions = max(200, int(shuffled_bytes // target_partition_bytes) + 1)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -135,32 +135,39 @@ def stream_consume_messages(spark: SparkSession, base: str, start: str = "earlie
     return spark.read.schema(messages.schema).parquet(f"{folder}/records").select(*MESSAGE_COLUMNS)
 
 
-def stream_fanout_restart(spark: SparkSession, base: str, topic: str = "app-events") -> DataFrame:
+def stream_fanout_restart(spark: SparkSession, base: str, topic: str = "app-events", folder: str | None = None) -> DataFrame:
     """Two independent subscribers of one topic, each with its own checkpoint and sink.
 
     Subscriber ``a`` stops after its first micro-batch and is restarted from its own
-    checkpoint; both end with every record exactly once.  Returns ``subscriber,
+    checkpoint; both end with every record exactly once.  ``folder`` holds the sinks and the
+    positions; a second run with it goes on from there.  Returns ``subscriber,
     kafka_partition, msg_offset, msg_key``.
     """
+    folder = folder or work_path(spark, "subscribers")
     outputs = []
     for name, stops_early in (("a", True), ("b", False)):
-        sink, checkpoint = work_path(spark, f"subscriber-{name}"), work_path(spark, f"subscriber-{name}-checkpoint")
+        sink, checkpoint = f"{folder}/{name}/records", f"{folder}/{name}/checkpoint"
         stream = _messages(spark, base, max_files=1).where(F.col("topic") == topic) \
             .select("kafka_partition", "msg_offset", "msg_key")
         if stops_early:
             consume(spark, stream, sink, checkpoint, batches=1)
         consume(spark, stream, sink, checkpoint)
-        outputs.append(spark.read.parquet(sink).select(F.lit(name).alias("subscriber"), "kafka_partition",
-                                                       "msg_offset", "msg_key"))
+        outputs.append(spark.read.schema(stream.schema).parquet(sink)
+                       .select(F.lit(name).alias("subscriber"), "kafka_partition", "msg_offset", "msg_key"))
     return outputs[0].unionByName(outputs[1])
 
 
-def stream_channel_subscribe(spark: SparkSession, base: str, channels: Sequence[str] = ("orders", "alerts")) -> DataFrame:
-    """Deliver only the records of the chosen channels (exact topic names): ``topic, msg_key, value``."""
-    sink, checkpoint = work_path(spark, "channels"), work_path(spark, "channels-checkpoint")
+def stream_channel_subscribe(spark: SparkSession, base: str, channels: Sequence[str] = ("orders", "alerts"),
+                             folder: str | None = None) -> DataFrame:
+    """Deliver only the records of the chosen channels (exact topic names): ``topic, msg_key, value``.
+
+    ``folder`` holds the sink and the position; a second run with it goes on where the first stopped.
+    """
+    folder = folder or work_path(spark, "channels")
+    sink, checkpoint = f"{folder}/records", f"{folder}/checkpoint"
     stream = _messages(spark, base).where(F.col("topic").isin(list(channels))).select("topic", "msg_key", "value")
     consume(spark, stream, sink, checkpoint)
-    return spark.read.parquet(sink)
+    return spark.read.schema(stream.schema).parquet(sink)
 
 
 # ------------------------------------------------------------------ parsing
@@ -254,12 +261,12 @@ def stream_hll_daily_active(spark: SparkSession, base: str, folder: str | None =
     return merged.select("day", F.hll_sketch_estimate("sketch").cast("long").alias("devices_est"))
 
 
-def _latest_batch(spark: SparkSession, out: str, empty_schema: str) -> DataFrame:
+def _latest_batch(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The output of the latest completely written batch (empty when no batch ran)."""
     ids = _batch_ids(spark, out)
     if not ids:
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(f"{out}/batch={ids[-1]}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/batch={ids[-1]}")
 
 
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
@@ -280,7 +287,7 @@ def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
 
 def _depth_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """One row per device from a depth folder (a replayed batch may have appended twice)."""
-    return spark.read.parquet(path).groupBy("device_id").agg(F.max("depth").alias("depth"))
+    return spark.read.schema("device_id string, depth int").parquet(path).groupBy("device_id").agg(F.max("depth").alias("depth"))
 
 
 def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRule] = PURCHASE_FUNNEL,
