@@ -260,7 +260,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
              .withColumn("component", F.coalesce("component", "node")))
     mixed = under.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("pivot")
     more = _verified(docs, saved(_between_groups(under.join(mixed, "pivot"), points), "box-pairs"))
-    final = components(links.unionByName(more))
+    final = components(groups.toDF("a", "b").unionByName(more))  # groups found before are stars already
 
     ids = texts.join(final.withColumnRenamed("id", "node"), "node", "left").select("doc_id", "size", F.coalesce("component", "node").alias("group"))
     least = ids.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
