@@ -73,3 +73,15 @@ def test_daily_sketches_within_tolerance(spark, medium):
     est = {r[0].isoformat(): r[1] for r in j.hll_daily_distinct(spark, medium).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[d] - exact[d]) <= 0.03 * exact[d] + 2 for d in exact)
+
+
+def test_range_count_over_whole_and_cut_buckets(spark, tmp_path):
+    from tracklens.plans.audience_jobs import bitmap_id_range_count
+    from tracklens.sources.tables import SCHEMAS
+
+    ids = [1, 2, 32_768, 32_769, 40_000, 65_536, 65_537, 98_304, 98_305, 130_000]
+    rows = [(i, "d", u, "addCart", i, None, None, None, None, None, None) for i, u in enumerate(ids + ids)]
+    spark.createDataFrame(rows, SCHEMAS["app_log"]).write.parquet(str(tmp_path / "app_log.parquet"))
+    for lo, hi in ((2, 98_304), (1, 65_536), (40_000, 40_000), (32_770, 39_999)):
+        got = bitmap_id_range_count(spark, str(tmp_path), lo=lo, hi=hi).first()
+        assert tuple(got) == (lo, hi, sum(lo <= u <= hi for u in ids))

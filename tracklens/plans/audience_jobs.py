@@ -98,8 +98,10 @@ def bitmap_id_range_count(spark: SparkSession, base: str, event: str = "addCart"
     last_id = F.col("bucket") * aud.BUCKET_BITS
     inside = (first_id >= lo) & (last_id <= hi)
     edge_count = F.size(F.filter(aud.member_ids("bucket", "bitmap"), lambda x: (x >= lo) & (x <= hi)))
-    counted = (stored.where(F.col("bucket").between(b_lo, b_hi))
-               .select(F.when(inside, F.bitmap_count("bitmap")).otherwise(edge_count).alias("n")))
+    touched = stored.where(F.col("bucket").between(b_lo, b_hi))
+    # two branches: in a single expression the decoding function would run on every bucket
+    counted = (touched.where(inside).select(F.bitmap_count("bitmap").alias("n"))
+               .unionAll(touched.where(~inside).select(edge_count.cast("long").alias("n"))))
     return counted.agg(F.lit(lo).cast("long").alias("lo"), F.lit(hi).cast("long").alias("hi"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("users"))
 
