@@ -116,6 +116,15 @@ def test_reparameterised_question_is_found(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()] == [(1, 7)]
 
 
+def test_exact_copy_is_found_beside_variants(spark):
+    # an invented question and two variants of it, in one document
+    item = "A train with driver Smith leaves the old station at 9 and travels 120 km before driver Smith stops for a long break near the river."
+    variants = [item.replace("Smith", n).replace("120", k).replace(" 9 ", h) for n, k, h in (("Jones", "75", " 11 "), ("Brown", "60", " 7 "))]
+    docs = spark.createDataFrame([(1, " ".join([variants[0], item, variants[1]]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()] == [(1, 7)]
+
+
 def test_mixing_reaches_target_weights_and_repeats_itself(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "'text' AS text", "if(id % 3 = 0, NULL, if(id % 3 = 1, 'a', 'b')) AS source", "1 AS rate")
     targets = spark.createDataFrame([("a", 3.0), (None, 1.0)], "source string, weight double")

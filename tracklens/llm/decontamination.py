@@ -5,8 +5,8 @@ placeholders, everything else its lower-case word.  Windows of a benchmark item'
 template are hash-joined with those of all documents.  Where an item is re-parameterised, its
 values must have been replaced consistently: one value of the item always by the same value.
 
-A document is reported for an item when it holds enough of the item's windows and its slots
-are consistent.  Defined results: null and empty texts match nothing; an item with fewer
+A document is reported for an item when it, or one occurrence in it, holds enough of the item's
+windows and its slots are consistent.  Defined results: null and empty texts match nothing; an item with fewer
 words than a window is matched as a whole, one with fewer than ``LEAST_WORDS`` ordinary
 words not at all; repeated rows are reported once; empty tables give an empty result; other
 columns are ignored.
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.llm.storage import HashFilter, saved
@@ -102,22 +102,35 @@ def windows(texts: DataFrame, sizes: list[int] | None, wanted: HashFilter | None
     return texts.toDF("id", "text").mapInArrow(cut, "id bigint, window bigint, place int, windows int, size int, slots array<bigint>")
 
 
+def _parts() -> Column:
+    """The parts of a document that a match counts for; a pair is reported if any one of them holds the item.
+
+    These are the whole document, its verbatim matches, and the occurrence by its offset:
+    exact, and as two overlapping ranges narrower than the item, which keep an occurrence with
+    inserted or missing words together and two occurrences apart.
+    """
+    offset, width = F.col("doc_place") - F.col("place"), F.col("windows")
+    part = lambda kind, at: F.struct(F.lit(kind).alias("kind"), at.cast("bigint").alias("at"))
+    return F.array_compact(F.array(
+        part(0, F.lit(0)), F.when(F.col("slots") == F.col("doc_slots"), part(1, F.lit(0))), part(2, offset),
+        part(3, F.floor(offset / width)), part(4, F.floor(offset / width + 0.5))))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains: doc_id, item_id, coverage, consistency."""
     items = saved(windows(benchmark.select("item_id", "text"), None), "benchmark-windows")
     sizes = sorted({WINDOW, *(r[0] for r in items.select("size").distinct().collect())})  # at most WINDOW different sizes
     wanted = HashFilter(items.select("window"))
     found = saved(windows(docs.select("doc_id", "text"), sizes, wanted), "document-windows")
-    pairs = (found.select(F.col("id").alias("doc_id"), "window", F.col("slots").alias("doc_slots"))
-             .join(items.select(F.col("id").alias("item_id"), "window", "place", "windows", "slots"), "window"))
-    covered = (pairs.groupBy("doc_id", "item_id").agg((F.count_distinct("place") / F.max("windows")).alias("coverage"))
-               .where(F.col("coverage") >= COVERAGE))
-    values = (pairs.select("doc_id", "item_id", F.explode(F.arrays_zip("slots", "doc_slots")).alias("slot"))
-              .select("doc_id", "item_id", "slot.*").distinct()
-              .groupBy("doc_id", "item_id").agg((F.count_distinct("slots") / F.count(F.lit(1))).alias("consistency")))
-    consistency = F.coalesce("consistency", F.lit(1.0))
-    return (covered.join(values, ["doc_id", "item_id"], "left").where(consistency >= CONSISTENT)
-            .select("doc_id", "item_id", "coverage", consistency.alias("consistency")))
+    matches = (found.select(F.col("id").alias("doc_id"), "window", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots"))
+               .join(items.select(F.col("id").alias("item_id"), "window", "place", "windows", "slots"), "window"))
+    groups = matches.withColumn("part", F.explode(_parts())).groupBy("doc_id", "item_id", "part").agg(
+        (F.count_distinct("place") / F.max("windows")).alias("coverage"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "doc_slots")))).alias("values"))
+    replaced = F.size(F.array_distinct(F.transform("values", lambda v: v["slots"])))
+    consistency = F.when(F.size("values") == 0, 1.0).otherwise(replaced / F.size("values"))
+    return (groups.withColumn("consistency", consistency).where((F.col("coverage") >= COVERAGE) & (F.col("consistency") >= CONSISTENT))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best")).select("doc_id", "item_id", "best.*"))
 
 
 def leaked_benchmarks(spark: SparkSession, base: str) -> DataFrame:
