@@ -125,6 +125,18 @@ def test_exact_copy_is_found_beside_variants(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()] == [(1, 7)]
 
 
+def test_items_rich_in_values_and_long_passages_are_found(spark):
+    # an invented question full of numbers and names, and an invented long item of which a document quotes 25 of 60 words
+    pens = "At the market Ann has 3 pens, Bob has 5 pens, Cy has 7 pens, Dee has 9 pens. How many pens do they have?"
+    long = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    other = pens.replace("Ann", "Eve").replace("3", "4").replace("Dee", "Flo")
+    rows = [(1, "Before. " + pens + " After."), (2, other), (3, "quoted " + " ".join(long[20:45]) + " here"), (4, " ".join(long[20:30]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(7, pens), (8, " ".join(long))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.coverage for r in decontamination.contaminated(docs, bench).collect()}
+    assert set(found) == {(1, 7), (2, 7), (3, 8)} and found[1, 7] == 1.0 and found[3, 8] < 0.5
+
+
 def test_mixing_reaches_target_weights_and_repeats_itself(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "'text' AS text", "if(id % 3 = 0, NULL, if(id % 3 = 1, 'a', 'b')) AS source", "1 AS rate")
     targets = spark.createDataFrame([("a", 3.0), (None, 1.0)], "source string, weight double")

@@ -6,7 +6,7 @@ template are hash-joined with those of all documents.  Where an item is re-param
 values must have been replaced consistently: one value of the item always by the same value.
 
 A document is reported for an item when it, or one occurrence in it, holds enough of the item's
-windows and its slots are consistent.  Defined results: null and empty texts match nothing; an item with fewer
+windows and its slots are consistent, or a long unbroken passage of the item word for word.  Defined results: null and empty texts match nothing; an item with fewer
 words than a window is matched as a whole, one with fewer than ``LEAST_WORDS`` ordinary
 words not at all; repeated rows are reported once; empty tables give an empty result; other
 columns are ignored.
@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.llm.storage import HashFilter, saved
-from tracklens.llm.textops import PUNCTUATION, Block, Words, blocks, shingles, words
+from tracklens.llm.textops import PUNCTUATION, Block, Words, blocks, stretches, words
 from tracklens.sources.tables import read_table
 
 WINDOW = 8
 #: Ordinary words that a window needs: placeholders alone match anything.
 LEAST_WORDS = 5
+#: Successive windows that make a verbatim passage long enough to be reported whatever its share of the item: 20 words.
+VERBATIM = 20 - WINDOW + 1
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.5
 #: Share of an item's values that must be replaced consistently.
@@ -72,36 +74,40 @@ def windows(texts: DataFrame, sizes: list[int] | None, wanted: HashFilter | None
     """Template windows of ``texts`` (id, text): id, window hash, place, number of windows, slot values.
 
     ``sizes`` None takes ``WINDOW`` tokens, or the whole template of a shorter text; else
-    windows of each size.  ``wanted`` keeps the windows that may be among those of a benchmark.
+    windows of each size.  A window with too few ordinary words is extended until it has enough.  ``wanted`` keeps the windows that may be among those of a benchmark.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 found, values = template(block)
-                plain = np.concatenate([[0], np.cumsum(values == 0)])
+                count, doc, at = len(found.hashes), found.doc, np.arange(len(found.hashes))
+                plain = np.flatnonzero(values == 0)
+                # the end of the LEAST_WORDS-th ordinary word from each place on; past the block where there are fewer
+                filled = np.append(plain + 1, np.full(LEAST_WORDS, count + 1))[np.searchsorted(plain, at) + LEAST_WORDS - 1]
                 for size in sizes or [WINDOW]:
-                    hashes, bounds = shingles(found, size)
-                    runs = np.diff(bounds)
-                    doc = np.repeat(np.arange(block.rows), runs)
-                    place = np.arange(len(hashes)) - bounds[doc]
-                    at = found.bounds[doc] + place
-                    end = np.minimum(at + size, found.bounds[doc + 1])
-                    keep = plain[end] - plain[at] >= LEAST_WORDS
-                    if sizes:
-                        keep &= end - at == size
+                    least = size if sizes else np.minimum(size, np.diff(found.bounds))[doc]
+                    end = np.maximum(at + least, filled)
+                    keep = np.flatnonzero(end <= found.bounds[doc + 1])
+                    runs = np.bincount(doc[keep], minlength=block.rows)
+                    hashes = stretches(found, keep, end[keep])
                     if wanted is not None:
-                        keep &= wanted.maybe(hashes)
-                    keep = np.flatnonzero(keep)
-                    slots = [values[a:b][values[a:b] != 0].view(np.int64) for a, b in zip(at[keep], end[keep])]
+                        chosen = wanted.maybe(hashes)
+                        keep, hashes = keep[chosen], hashes[chosen]
+                    slots = [values[a:b][values[a:b] != 0].view(np.int64) for a, b in zip(keep, end[keep])]
+                    rows = doc[keep]
                     yield pa.RecordBatch.from_arrays([
-                        batch.column(0).slice(block.first, block.rows).take(pa.array(doc[keep])),
-                        pa.array(hashes[keep].view(np.int64)), pa.array(place[keep], pa.int32()), pa.array(runs[doc[keep]], pa.int32()),
-                        pa.array((end - at)[keep], pa.int32()), pa.array(slots, pa.list_(pa.int64()))],
+                        batch.column(0).slice(block.first, block.rows).take(pa.array(rows)),
+                        pa.array(hashes.view(np.int64)), pa.array(keep - found.bounds[rows], pa.int32()), pa.array(runs[rows], pa.int32()),
+                        pa.array(np.broadcast_to(least, count)[keep], pa.int32()), pa.array(slots, pa.list_(pa.int64()))],
                         ["id", "window", "place", "windows", "size", "slots"])
 
     return texts.toDF("id", "text").mapInArrow(cut, "id bigint, window bigint, place int, windows int, size int, slots array<bigint>")
 
 
+#: Kind of the part that one exact offset makes.
+OFFSET = 2
+
+
 def _parts() -> Column:
     """The parts of a document that a match counts for; a pair is reported if any one of them holds the item.
 
@@ -112,7 +118,7 @@ def _parts() -> Column:
     offset, width = F.col("doc_place") - F.col("place"), F.col("windows")
     part = lambda kind, at: F.struct(F.lit(kind).alias("kind"), at.cast("bigint").alias("at"))
     return F.array_compact(F.array(
-        part(0, F.lit(0)), F.when(F.col("slots") == F.col("doc_slots"), part(1, F.lit(0))), part(2, offset),
+        part(0, F.lit(0)), F.when(F.col("slots") == F.col("doc_slots"), part(1, F.lit(0))), part(OFFSET, offset),
         part(3, F.floor(offset / width)), part(4, F.floor(offset / width + 0.5))))
 
 
@@ -126,10 +132,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                .join(items.select(F.col("id").alias("item_id"), "window", "place", "windows", "slots"), "window"))
     groups = matches.withColumn("part", F.explode(_parts())).groupBy("doc_id", "item_id", "part").agg(
         (F.count_distinct("place") / F.max("windows")).alias("coverage"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "doc_slots")))).alias("values"))
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "doc_slots")))).alias("values"),
+        F.array_sort(F.collect_set(F.when((F.col("part.kind") == OFFSET) & (F.col("slots") == F.col("doc_slots")), F.col("place")))).alias("verbatim"))
     replaced = F.size(F.array_distinct(F.transform("values", lambda v: v["slots"])))
     consistency = F.when(F.size("values") == 0, 1.0).otherwise(replaced / F.size("values"))
-    return (groups.withColumn("consistency", consistency).where((F.col("coverage") >= COVERAGE) & (F.col("consistency") >= CONSISTENT))
+    passage = F.exists(F.transform("verbatim", lambda at, i: F.get("verbatim", i + VERBATIM - 1) == at + VERBATIM - 1), lambda same: F.coalesce(same, F.lit(False)))
+    return (groups.withColumn("consistency", consistency).where((F.col("coverage") >= COVERAGE) & (F.col("consistency") >= CONSISTENT) | passage)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best")).select("doc_id", "item_id", "best.*"))
 
 

@@ -165,6 +165,15 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), out_bounds
 
 
+def stretches(found: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of any length: the words from each of ``starts`` to before the one of ``ends``."""
+    n = len(found.hashes)
+    up, down = _power_tables(n)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(found.hashes * up[:n], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 def per_doc(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between successive ``bounds`` (empty ranges give 0)."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.float64)])
