@@ -137,6 +137,17 @@ def test_items_rich_in_values_and_long_passages_are_found(spark):
     assert set(found) == {(1, 7), (2, 7), (3, 8)} and found[1, 7] == 1.0 and found[3, 8] < 0.5
 
 
+def test_copies_in_capitals_are_found(spark):
+    # invented questions, copied in capitals, also with other numbers, and within ordinary text
+    item = "A train with driver Smith leaves the old station at 9 and travels 120 km before driver Smith stops for a long break near the river."
+    accents = "Quelle était la durée du trajet où Élodie a traversé la forêt près du château après 3 heures de marche à pied?"
+    rows = [(1, item.upper()), (2, "He said to Bob Ray: " + item.replace("120", "75").upper() + " Then Bob Ray left us alone."), (3, accents.upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item), (8, accents)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.coverage for r in decontamination.contaminated(docs, bench).collect()}
+    assert found == {(1, 7): 1.0, (2, 7): 1.0, (3, 8): 1.0}
+
+
 def test_mixing_reaches_target_weights_and_repeats_itself(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "'text' AS text", "if(id % 3 = 0, NULL, if(id % 3 = 1, 'a', 'b')) AS source", "1 AS rate")
     targets = spark.createDataFrame([("a", 3.0), (None, 1.0)], "source string, weight double")

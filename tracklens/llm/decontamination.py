@@ -15,9 +15,11 @@ columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ WINDOW = 8
 LEAST_WORDS = 5
 #: Successive windows that make a verbatim passage long enough to be reported whatever its share of the item: 20 words.
 VERBATIM = 20 - WINDOW + 1
+#: Words on either side that tell whether a passage is written in capitals.
+NEAR = 8
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.5
 #: Share of an item's values that must be replaced consistently.
@@ -42,44 +46,72 @@ UNITS = ("mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g k
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 _UNITS = np.sort(next(iter([words(b, PUNCTUATION).hashes for b in blocks(pa.array([UNITS]))])))
 _DIGIT = np.isin(np.arange(256), np.arange(48, 58))
-_CAPITAL = np.isin(np.arange(256), np.arange(65, 91))
 _STOP = np.isin(np.arange(256), [10, *b'.!?:;"|'])
 
 
-def template(block: Block) -> tuple[Words, np.ndarray]:
-    """The canonical tokens of a block, and the hash of the text behind each placeholder (0: an ordinary word)."""
-    found = words(block, PUNCTUATION)
+def _capital(block: Block, lower: Block, at: np.ndarray, at_lower: np.ndarray) -> np.ndarray:
+    """Whether the letters at these bytes change when lower-cased."""
+    changed, size = np.zeros(len(at), bool), 1 + sum((block.data[at] >= lead).astype(np.int64) for lead in (192, 224, 240))
+    for k in range(4):
+        changed |= (k < size) & (block.data[np.minimum(at + k, len(block.data) - 1)] != lower.data[np.minimum(at_lower + k, len(lower.data) - 1)])
+    return changed
+
+
+def _sums(x: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(x)])
+
+
+def template(block: Block, lower: Block, names: bool = True) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The canonical tokens of a block, the hash of the text behind each placeholder (0: an ordinary word), and their case.
+
+    ``lower`` is the same text in lower case.  The case is 1 for a word in capitals, -1 for
+    another word of two or more letters, else 0.  Among words in capitals names cannot be
+    told, so they count as ordinary words there, and everywhere if ``names`` is false.
+    """
+    found, low = words(block, PUNCTUATION), words(lower, PUNCTUATION)
     if not len(found.hashes):
-        return found, found.hashes
-    data, starts = block.data, found.starts
-    stops = np.concatenate([[0], np.cumsum(_STOP[data])])
+        return found, found.hashes, np.zeros(0, np.int64)
+    data, starts, doc = block.data, found.starts, found.doc
+    stops = _sums(_STOP[data])
     first = np.zeros(len(starts) + 1, bool)
     first[found.bounds] = True
     first = first[:-1]
     before = np.concatenate([[0], found.ends[:-1]])
     number = _DIGIT[data[starts]]
-    name = _CAPITAL[data[starts]] & ~first & (stops[starts] == stops[before])
-    unit = np.isin(found.hashes, _UNITS) & np.concatenate([[False], number[:-1]]) & ~first
+    capital = _capital(block, lower, starts, low.starts)
+    last = data[found.ends - 1] != lower.data[low.ends - 1]
+    case = np.where(number | (found.ends - starts < 2), 0, np.where(capital & last, 1, -1))
+    # most of the next or of the last words are in capitals
+    at, total = np.arange(len(starts)), _sums(case)
+    loud = ((total[np.minimum(at + NEAR, found.bounds[doc + 1])] > total[at])
+            | (total[at + 1] > total[np.maximum(at + 1 - NEAR, found.bounds[doc])]))
+    name = capital & ~loud & ~first & (stops[starts] == stops[before]) if names else np.zeros(len(starts), bool)
+    unit = np.isin(low.hashes, _UNITS) & np.concatenate([[False], number[:-1]]) & ~first
     kind = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, np.uint64(0))))
     # "1,000.5" and "Mary Ann Smith" are one value each
     again = np.concatenate([[False], (kind[1:] == kind[:-1]) & (kind[1:] != 0) & (kind[1:] != UNIT)]) & ~first
     kept = np.flatnonzero(~again)
-    values = np.add.reduceat(found.hashes, kept)
+    values = np.add.reduceat(low.hashes, kept)
     kind = kind[kept]
-    return (Words(starts[kept], found.ends[kept], np.where(kind == 0, found.hashes[kept], kind), np.searchsorted(kept, found.bounds)),
-            np.where(kind == 0, np.uint64(0), values))
+    return (Words(starts[kept], found.ends[kept], np.where(kind == 0, low.hashes[kept], kind), np.searchsorted(kept, found.bounds)),
+            np.where(kind == 0, np.uint64(0), values), case[kept])
 
 
 def windows(texts: DataFrame, sizes: list[int] | None, wanted: HashFilter | None = None) -> DataFrame:
     """Template windows of ``texts`` (id, text): id, window hash, place, number of windows, slot values.
 
     ``sizes`` None takes ``WINDOW`` tokens, or the whole template of a shorter text; else
-    windows of each size.  A window with too few ordinary words is extended until it has enough.  ``wanted`` keeps the windows that may be among those of a benchmark.
+    windows of each size.  A window with too few ordinary words is extended until it has enough.
+
+    Windows in capitals only match each other.  A text without ``sizes`` gives all its windows
+    in both ways, as it may be copied in either.  ``wanted`` keeps the windows that may be among those of a benchmark.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
-                found, values = template(block)
+            for block, names in product(blocks(batch.column(1)), [True] if sizes else [True, False]):
+                lower = next(blocks(pc.utf8_lower(batch.column(1).slice(block.first, block.rows)), 1 << 62))
+                found, values, case = template(block, lower, names)
+                case = _sums(case)
                 count, doc, at = len(found.hashes), found.doc, np.arange(len(found.hashes))
                 plain = np.flatnonzero(values == 0)
                 # the end of the LEAST_WORDS-th ordinary word from each place on; past the block where there are fewer
@@ -89,19 +121,20 @@ def windows(texts: DataFrame, sizes: list[int] | None, wanted: HashFilter | None
                     end = np.maximum(at + least, filled)
                     keep = np.flatnonzero(end <= found.bounds[doc + 1])
                     runs = np.bincount(doc[keep], minlength=block.rows)
-                    hashes = stretches(found, keep, end[keep])
+                    capitals = case[end[keep]] > case[keep] if sizes else np.full(len(keep), not names)
+                    hashes = stretches(found, keep, end[keep]) ^ capitals.astype(np.uint64)
                     if wanted is not None:
                         chosen = wanted.maybe(hashes)
-                        keep, hashes = keep[chosen], hashes[chosen]
+                        keep, hashes, capitals = keep[chosen], hashes[chosen], capitals[chosen]
                     slots = [values[a:b][values[a:b] != 0].view(np.int64) for a, b in zip(keep, end[keep])]
                     rows = doc[keep]
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).slice(block.first, block.rows).take(pa.array(rows)),
                         pa.array(hashes.view(np.int64)), pa.array(keep - found.bounds[rows], pa.int32()), pa.array(runs[rows], pa.int32()),
-                        pa.array(np.broadcast_to(least, count)[keep], pa.int32()), pa.array(slots, pa.list_(pa.int64()))],
-                        ["id", "window", "place", "windows", "size", "slots"])
+                        pa.array(np.broadcast_to(least, count)[keep], pa.int32()), pa.array(slots, pa.list_(pa.int64())), pa.array(capitals)],
+                        ["id", "window", "place", "windows", "size", "slots", "capitals"])
 
-    return texts.toDF("id", "text").mapInArrow(cut, "id bigint, window bigint, place int, windows int, size int, slots array<bigint>")
+    return texts.toDF("id", "text").mapInArrow(cut, "id bigint, window bigint, place int, windows int, size int, slots array<bigint>, capitals boolean")
 
 
 #: Kind of the part that one exact offset makes.
@@ -129,8 +162,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     wanted = HashFilter(items.select("window"))
     found = saved(windows(docs.select("doc_id", "text"), sizes, wanted), "document-windows")
     matches = (found.select(F.col("id").alias("doc_id"), "window", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots"))
-               .join(items.select(F.col("id").alias("item_id"), "window", "place", "windows", "slots"), "window"))
-    groups = matches.withColumn("part", F.explode(_parts())).groupBy("doc_id", "item_id", "part").agg(
+               .join(items.select(F.col("id").alias("item_id"), "window", "place", "windows", "slots", "capitals"), "window"))
+    groups = matches.withColumn("part", F.explode(_parts())).groupBy("doc_id", "item_id", "capitals", "part").agg(
         (F.count_distinct("place") / F.max("windows")).alias("coverage"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "doc_slots")))).alias("values"),
         F.array_sort(F.collect_set(F.when((F.col("part.kind") == OFFSET) & (F.col("slots") == F.col("doc_slots")), F.col("place")))).alias("verbatim"))
