@@ -79,6 +79,15 @@ def test_secrets_and_redaction(spark):
     assert clean[0] == "say [SECRET] and more" and clean[1] == rows[1] and clean[4] is None
 
 
+def test_random_keys_with_few_digits_are_found(spark):
+    # keys invented for this test: without a digit, and with one run of digits; then names that only look long
+    keys = ["qZvLmXpTwRsBnKyDcGhJ", "qZvLmXpTw47RsBnKyDcGhJ", "QzVlm-XpTwRsBnKyDcGhJfA"]
+    names = ["/usr/share/JavaHome/readme", "customerOrderNumberFormat", "chapter-12-of-the-long-story", "LICENSE_AGREEMENT_TEXT_v2"]
+    df = spark.createDataFrame(list(enumerate(f"see {t} here" for t in keys + names)), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.secrets] for r in secrets.find_secrets(df).collect()}
+    assert found == {i: [3] if i < len(keys) else [] for i in range(len(keys + names))}
+
+
 def test_archive_round_trip_with_record_starts_inside_payloads(spark, tmp_path):
     inner = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     html = ["x", "", None, "WARC/1.0\r\n", "a" + inner * 2 + "é", "x", "WARC/1.0\r\n" * 3 + "tail", inner, inner]

@@ -34,13 +34,15 @@ SPANS = "array<struct<start:int,kind:int,end:int,hit:string>>"
 #: Candidates for the entropy scan.
 CANDIDATE = r"([A-Za-z0-9+/_=-]{20,}())"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Strings that are long but explained: no digit, no letter, words joined by separators, a UUID, one run of digits with words.
+#: Letters that look like a word: all in capitals, or in lower case with capitals only where "camelCase" words begin.
+WORD = r"(?:[A-Z]++(?![a-z])|[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+)"
+_WORDS = rf"{WORD}?(?:[/_-]++{WORD})*+[/_-]*+"
+#: Strings that are long but explained: no letter, words and numbers joined by separators, a UUID, one run of digits with words.
 ALLOWED = (
-    r"^[^0-9]*$",
     r"^[^A-Za-z]*$",
-    r"^[A-Za-z]*([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*$",
+    rf"^{WORD}?(?:[+/_=-]++(?:{WORD}|[0-9]++))*+[+/_=-]*+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[A-Za-z/_-]*[0-9]{1,6}[A-Za-z/_-]*$",
+    rf"^{_WORDS}[0-9]{{1,6}}+{_WORDS}$",
 )
 
 
