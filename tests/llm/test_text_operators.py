@@ -176,6 +176,12 @@ def test_base_likelihood_matches_counts(docs, texts):
         assert abs(got[i].base_score - want) < 1e-6 and got[i].n_tokens == got[i].n_known == len(words) and got[i].score < 0
 
 
+def test_network_predicts_nearly_all_words(docs, texts):
+    model = language_model.train(docs, language_model.word_counts(docs))
+    ids = language_model._batches(docs.select("text").toArrow().combine_chunks().to_batches()[0], 0, model)[0]
+    assert (ids < len(model.net.inputs) - language_model.SHAPES - 1).mean() >= 0.99
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(2)
     odds, pairs = rng.normal(size=6), rng.normal(size=(2, 2))

@@ -1,8 +1,8 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 Tokens are white-space separated words, A-Z lower-cased, and one end token per document.
-Frequent words are predicted in two steps: first the word's class, then the word within
-it.  Rare words form a few more classes by their shape; within those, a word's
+The words that make up nearly all tokens are predicted in two steps: first the word's class,
+then the word within it.  The others form a few more classes by their shape; within those, a word's
 probability follows its count in the corpus.  All counts are exact and cover all
 training documents.
 
@@ -19,6 +19,7 @@ documents every word is unknown.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +31,12 @@ from tracklens.llm.storage import held_out, saved
 from tracklens.llm.textops import Block, blocks, words
 from tracklens.sources.tables import read_table
 
-CLASSES, CLASS_WORDS = 16, 32
+#: Share of the training tokens whose words the network predicts itself; the others count as rare.
+COVERED = 0.99
 #: Classes of rare words: by a last punctuation mark, a non-ASCII letter, and length.
 SHAPES = 8
 HIDDEN = 12
-#: Words whose counts are sent to all tasks; the counts of the others are joined.
+#: Words whose counts are sent to all tasks, or those of ``COVERED`` if more; the counts of the others are joined.
 KNOWN_WORDS = 200_000
 WINDOW, LANES = 64, 512
 #: Documents that the common starting model is trained on, in one place.
@@ -84,11 +86,15 @@ class Recurrent:
     def __init__(self, head_counts: np.ndarray, shape_counts: np.ndarray, seed: int = 3):
         rng = np.random.default_rng(seed)
         init = lambda *size: rng.normal(0, 0.1, size).astype(np.float32)
-        head = np.zeros(CLASSES * CLASS_WORDS)
+        # about as many classes as words in each, which makes the two steps cheapest
+        self.width = max(1, math.ceil(len(head_counts) ** 0.5))
+        self.groups = max(1, math.ceil(len(head_counts) / self.width))
+        self.words = self.groups * self.width
+        head = np.zeros(self.words)
         head[:len(head_counts)] = head_counts
-        head = head.reshape(CLASSES, CLASS_WORDS)
-        self.inputs, self.carry = init(CLASSES * CLASS_WORDS + SHAPES + 1, 3 * HIDDEN), init(HIDDEN, 3 * HIDDEN)
-        self.classes, self.members = init(HIDDEN, CLASSES + SHAPES), init(CLASSES, HIDDEN, CLASS_WORDS)
+        head = head.reshape(self.groups, self.width)
+        self.inputs, self.carry = init(self.words + SHAPES + 1, 3 * HIDDEN), init(HIDDEN, 3 * HIDDEN)
+        self.classes, self.members = init(HIDDEN, self.groups + SHAPES), init(self.groups, HIDDEN, self.width)
         self.class_bias = np.log(np.concatenate([head.sum(1), shape_counts]) + 0.1).astype(np.float32)
         self.class_bias -= self.class_bias.max()
         self.member_bias = np.where(head > 0, np.log(head + 1e-9), -30).astype(np.float32)
@@ -123,27 +129,31 @@ class Recurrent:
 
     def losses(self, after: np.ndarray, wanted: np.ndarray, learn: bool = False):
         """Natural log-probability of each wanted token's class and place in it, and the gradients."""
-        group = np.where(wanted < CLASSES * CLASS_WORDS, wanted // CLASS_WORDS, wanted - CLASSES * CLASS_WORDS + CLASSES)
+        group = np.where(wanted < self.words, wanted // self.width, wanted - self.words + self.groups)
         every = np.arange(len(wanted))
         p = _softmax(after @ self.classes + self.class_bias)
         out = np.log(p[every, group] + 1e-30)
         back, slopes = None, {}
         if learn:
             p[every, group] -= 1
-            slopes = {"classes": after.T @ p, "class_bias": p.sum(0), "members": np.zeros_like(self.members), "member_bias": np.zeros_like(self.member_bias)}
+            slopes = {"classes": after.T @ p, "class_bias": p.sum(0)}
             back = p @ self.classes.T
         order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
+        cuts = np.searchsorted(group[order], np.arange(self.groups + 1))
+        met = np.flatnonzero(np.diff(cuts))
+        members, biases = [], []
+        for c in met:
             i = order[cuts[c]:cuts[c + 1]]
-            if len(i):
-                q = _softmax(after[i] @ self.members[c] + self.member_bias[c])
-                spot = wanted[i] % CLASS_WORDS
-                out[i] += np.log(q[np.arange(len(i)), spot] + 1e-30)
-                if learn:
-                    q[np.arange(len(i)), spot] -= 1
-                    slopes["members"][c], slopes["member_bias"][c] = after[i].T @ q, q.sum(0)
-                    back[i] += q @ self.members[c].T
+            q = _softmax(after[i] @ self.members[c] + self.member_bias[c])
+            spot = wanted[i] % self.width
+            out[i] += np.log(q[np.arange(len(i)), spot] + 1e-30)
+            if learn:
+                q[np.arange(len(i)), spot] -= 1
+                members.append(after[i].T @ q)
+                biases.append(q.sum(0))
+                back[i] += q @ self.members[c].T
+        if members:
+            slopes["members"], slopes["member_bias"] = (met, np.stack(members)), (met, np.stack(biases))
         return out, back, slopes
 
     def learn(self, given: np.ndarray, wanted: np.ndarray, fresh: np.ndarray, used: np.ndarray, state: np.ndarray, seen: dict, rate: float = 0.1) -> np.ndarray:
@@ -167,12 +177,14 @@ class Recurrent:
         slopes["carry"] = states[:-1].reshape(-1, HIDDEN).T @ pulls.reshape(-1, 3 * HIDDEN)
         order = np.argsort(given.ravel(), kind="stable")
         ids, first = np.unique(given.ravel()[order], return_index=True)
-        slopes["inputs"] = np.zeros_like(self.inputs)
-        slopes["inputs"][ids] = np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
+        slopes["inputs"] = ids, np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
         for name, slope in slopes.items():
+            at, slope = slope if isinstance(slope, tuple) else (slice(None), slope)     # only the rows of words and classes met change
+            weights = getattr(self, name)
             slope = slope / np.float32(max(len(flat), 1))
-            seen[name] = seen.get(name, np.float32(1e-5)) + slope * slope
-            setattr(self, name, getattr(self, name) - np.float32(rate) * slope / np.sqrt(seen[name]))
+            total = seen.setdefault(name, np.full_like(weights, 1e-5))
+            total[at] += slope * slope
+            weights[at] -= np.float32(rate) * slope / np.sqrt(total[at])
         return last
 
 
@@ -190,9 +202,8 @@ def lanes(lengths: np.ndarray, width: int = LANES) -> tuple[np.ndarray, np.ndarr
 class Model:
     """Counts of the most frequent words and the trained network."""
 
-    def __init__(self, known: np.ndarray, counts: np.ndarray, shapes: np.ndarray, totals: dict[int, tuple[int, int]]):
-        """``known``: words by falling count; ``totals``: tokens and distinct words of each shape over the whole vocabulary."""
-        head = min(CLASSES * CLASS_WORDS, len(known))
+    def __init__(self, known: np.ndarray, counts: np.ndarray, shapes: np.ndarray, totals: dict[int, tuple[int, int]], head: int):
+        """``known``: words by falling count; ``totals``: tokens and distinct words of each shape over the whole vocabulary; ``head``: words that the network predicts."""
         order = np.argsort(known)
         self.known, self.rank, self.counts = known[order], order, counts[order].astype(np.float64)
         size, distinct = np.zeros(SHAPES), np.zeros(SHAPES)
@@ -202,16 +213,16 @@ class Model:
         size -= np.bincount(shapes[:head], counts[:head], SHAPES)
         distinct -= np.bincount(shapes[:head], minlength=SHAPES)
         self.rare_mass = size + 0.1 * (distinct + 1)
-        self.net = Recurrent(counts[:head], size)
+        self.head, self.net = head, Recurrent(counts[:head], size)
 
     def look_up(self, hashes: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Output index of each token, and its count (-1: not among the known words)."""
         if not len(self.known):
-            return CLASSES * CLASS_WORDS + shapes, np.full(len(hashes), -1.0)
+            return self.net.words + shapes, np.full(len(hashes), -1.0)
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         there = self.known[at] == hashes
-        head = there & (self.rank[at] < CLASSES * CLASS_WORDS)
-        return np.where(head, self.rank[at], CLASSES * CLASS_WORDS + shapes), np.where(there, self.counts[at], -1.0)
+        head = there & (self.rank[at] < self.head)
+        return np.where(head, self.rank[at], self.net.words + shapes), np.where(there, self.counts[at], -1.0)
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Inputs, wanted tokens, document starts, used cells and token positions of successive windows."""
@@ -266,12 +277,28 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, TOGETHER)
 
 
+def frequent_words(counts: DataFrame) -> int:
+    """How many of the most frequent words make up ``COVERED`` of all tokens."""
+    # one row for each different count, not for each word
+    rows = sorted(counts.groupBy("count").agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True)
+    times, words = np.array([r["count"] for r in rows], np.int64), np.array([r["words"] for r in rows], np.int64)
+    left = math.ceil(COVERED * int((times * words).sum()))
+    head = 0
+    for time, number in zip(times.tolist(), words.tolist()):
+        taken = min(number, -(-left // time))
+        head, left = head + taken, left - taken * time
+        if left <= 0:
+            break
+    return head
+
+
 def train(docs: DataFrame, counts: DataFrame) -> Model:
     """Fit a model to all of ``docs``; ``counts`` are their ``word_counts``."""
     spark = docs.sparkSession
-    top = counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).toArrow()
+    head = frequent_words(counts)
+    top = counts.orderBy(F.desc("count"), "word").limit(max(KNOWN_WORDS, head)).toArrow()
     totals = {r["shape"]: (r["size"], r["words"]) for r in counts.groupBy("shape").agg(F.sum("count").alias("size"), F.count(F.lit(1)).alias("words")).collect()}
-    model = Model(*(top.column(c).to_numpy() for c in ("word", "count", "shape")), totals)
+    model = Model(*(top.column(c).to_numpy() for c in ("word", "count", "shape")), totals, head)
     model.known = model.known.view(np.uint64)
     order = np.argsort(model.known)
     model.known, model.rank, model.counts = model.known[order], model.rank[order], model.counts[order]
@@ -280,7 +307,7 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
         for batch in start:
             ids, _, _, _, bounds = _batches(batch, 0, model)
             model.train(ids, bounds, {})
-    shared = spark.sparkContext.broadcast(model)  # KNOWN_WORDS counts and a fixed number of weights
+    shared = spark.sparkContext.broadcast(model)  # counts of the known words, and some 50 weights for each word of the network
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen, size = shared.value, {}, 0
@@ -290,23 +317,23 @@ def train(docs: DataFrame, counts: DataFrame) -> Model:
             own.train(ids, bounds, seen)
             size += len(ids)
         if size:
-            yield pa.RecordBatch.from_arrays([pa.array([float(size)]), pa.array([own.net.flat() * size], pa.list_(pa.float64()))], ["size", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array([float(size)]), pa.array([(own.net.flat() * float(size)).astype(np.float64).tobytes()], pa.binary())], ["size", "weights"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, total = 0.0, 0.0
         for batch in batches:
             for k, w in zip(batch.column(0).to_pylist(), batch.column(1)):
-                size, total = size + k, total + w.values.to_numpy()
+                size, total = size + k, total + np.frombuffer(w.as_buffer())
         if size:
-            yield pa.RecordBatch.from_arrays([pa.array([size]), pa.array([total], pa.list_(pa.float64()))], ["size", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array([size]), pa.array([total.tobytes()], pa.binary())], ["size", "weights"])
 
     start_weights = model.net.flat()
-    schema = "size double, weights array<double>"
+    schema = "size double, weights binary"
     parts = docs.select("text").mapInArrow(improve, schema)
     groups = max(1, int(docs.rdd.getNumPartitions() ** 0.5))  # summed in two levels, so that the driver adds few of them
     size, total = 0.0, 0.0
     for row in parts.repartition(groups).mapInArrow(add, schema).toLocalIterator():
-        size, total = size + row["size"], total + np.array(row["weights"])
+        size, total = size + row["size"], total + np.frombuffer(row["weights"])
     if size:
         model.net.load(total / size)
     return model
@@ -320,7 +347,7 @@ def likelihoods(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
         own = shared.value
         for batch in _slices(batches):
             ids, count, hashes, shapes, bounds = _batches(batch, 1, own)
-            rare = ids >= CLASSES * CLASS_WORDS
+            rare = ids >= own.net.words
             known = count >= 0
             smooth = np.where(known, np.log10(np.maximum(count, 0) + 0.1), 0)
             part = own.score(ids, bounds) + np.where(rare, smooth - np.log10(own.rare_mass[shapes]), 0)
