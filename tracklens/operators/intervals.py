@@ -66,3 +66,19 @@ def islands(active_days: DataFrame, last_day: dt.date) -> DataFrame:
     runs = grouped.groupBy("device_id", "_g").agg(F.min("day").alias("start_date"), F.max("day").alias("_last"))
     end = F.when(F.col("_last") >= F.lit(last_day), F.lit(OPEN_END)).otherwise(F.date_add(F.col("_last"), 1))
     return runs.select("device_id", "start_date", end.alias("end_date"))
+
+
+def joined_runs(runs: DataFrame) -> DataFrame:
+    """``runs`` of active days (device_id, start_date, end_date; the end is exclusive) with those that
+    overlap or touch joined into one.
+
+    Joining is a union of days: neither the order of the rows nor repeated rows matter.  A device
+    has at most one run per calendar day, so no device is large.
+    """
+    before = Window.partitionBy("device_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("device_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.coalesce(F.col("start_date") > F.max("end_date").over(before), F.lit(True))
+    return (runs.groupBy("device_id", "start_date").agg(F.max("end_date").alias("end_date"))
+            .withColumn("_new", apart.cast("int")).withColumn("_run", F.sum("_new").over(upto))
+            .groupBy("device_id", "_run").agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
+            .select(*HISTORY_COLUMNS))

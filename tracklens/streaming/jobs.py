@@ -263,13 +263,13 @@ def stream_hll_daily_active(spark: SparkSession, base: str, folder: str | None =
 
 def _latest_batch(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The output of the latest completely written batch (empty when no batch ran)."""
-    ids = _batch_ids(spark, out)
+    ids = batch_ids(spark, out)
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{out}/batch={ids[-1]}")
 
 
-def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the ``batch=N`` sub-folders of ``folder`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -334,7 +334,7 @@ def stream_funnel_counts(spark: SparkSession, base: str, steps: Sequence[StepRul
         touched = batch.select("device_id").distinct()
         rows = stored.join(touched, "device_id", "left_semi")
         fresh = funnel_depth(rows, ["device_id"], ("ts", "log_id"), conditions, materialize=False)
-        earlier = [b for b in _batch_ids(spark, f"{state_dir}/depths") if b < batch_id]
+        earlier = [b for b in batch_ids(spark, f"{state_dir}/depths") if b < batch_id]
         if earlier:
             previous = _depth_snapshot(spark, f"{state_dir}/depths/batch={earlier[-1]}")
             depths = previous.join(touched, "device_id", "left_anti").unionByName(fresh)
