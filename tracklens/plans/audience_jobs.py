@@ -4,6 +4,7 @@ approximate daily active devices from mergeable sketches, and membership tests."
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,26 +49,21 @@ def bitmap_union_audiences(spark: SparkSession, base: str, events: Sequence[str]
 def bitmap_intersect_audiences(spark: SparkSession, base: str, events: Sequence[str] = FUNNEL_AUDIENCES) -> DataFrame:
     """Users in every one of the audiences: ``users``."""
     stored = store_audience_bitmaps(spark, base, events)
-    inter = aud.intersect_bitmaps(stored, "event_id", len(events))
-    return inter.agg(F.coalesce(F.sum(F.bitmap_count("bitmap")), F.lit(0)).cast("long").alias("users"))
+    return aud.count_members(aud.intersect_bitmaps(stored, "event_id", len(events)))
 
 
 def bitmap_xor_audiences(spark: SparkSession, base: str, a: str = "addCart", b: str = "submitOrder") -> DataFrame:
     """Users in exactly one of two audiences: ``user_id, only_in``.
 
-    Per bucket the two bitmaps decode to at most 32,768 ids each; the set differences are
-    taken on those bounded arrays.
+    The differences are taken bucket by bucket on the stored bitmaps.
     """
-    stored = store_audience_bitmaps(spark, base, [a, b])
-    per_bucket = (stored.groupBy("bucket")
-                  .agg(F.max(F.when(F.col("event_id") == a, F.col("bitmap"))).alias("ba"),
-                       F.max(F.when(F.col("event_id") == b, F.col("bitmap"))).alias("bb")))
-    empty = F.array().cast("array<bigint>")
-    ids_a = F.coalesce(aud.member_ids("bucket", "ba"), empty)
-    ids_b = F.coalesce(aud.member_ids("bucket", "bb"), empty)
-    only = per_bucket.select(F.array_except(ids_a, ids_b).alias("oa"), F.array_except(ids_b, ids_a).alias("ob"))
-    return (only.select(F.explode("oa").alias("user_id"), F.lit(a).alias("only_in"))
-            .unionByName(only.select(F.explode("ob").alias("user_id"), F.lit(b).alias("only_in"))))
+    pairs = aud.audience_pairs(store_audience_bitmaps(spark, base, [a, b]), "event_id", a, b)
+
+    def only(one: str, other: str, name: str) -> DataFrame:
+        rest = pairs.select("bucket", aud.first_without_others(F.array(one, other)).alias("bitmap"))
+        return aud.explode_members(rest).withColumn("only_in", F.lit(name))
+
+    return only("a", "b", a).unionByName(only("b", "a", b))
 
 
 def bitmap_complement_audience(spark: SparkSession, base: str, event: str = "submitOrder") -> DataFrame:
@@ -78,10 +74,8 @@ def bitmap_complement_audience(spark: SparkSession, base: str, event: str = "sub
     """
     stored = store_audience_bitmaps(spark, base, [event])
     universe = aud.build_bitmaps(read_table(spark, base, "app_users"), [], "user_id")
-    joined = universe.join(stored.select("bucket", F.col("bitmap").alias("aud")), "bucket", "left")
-    empty = F.array().cast("array<bigint>")
-    rest = F.array_except(aud.member_ids("bucket", "bitmap"), F.coalesce(aud.member_ids("bucket", "aud"), empty))
-    return joined.select(F.explode(rest).alias("user_id"))
+    joined = universe.join(stored.select("bucket", F.col("bitmap").alias("members")), "bucket", "left")
+    return aud.explode_members(joined.select("bucket", aud.first_without_others(F.array("bitmap", "members")).alias("bitmap")))
 
 
 def bitmap_id_range_count(spark: SparkSession, base: str, event: str = "addCart", lo: int = 1,
@@ -92,15 +86,13 @@ def bitmap_id_range_count(spark: SparkSession, base: str, event: str = "addCart"
     edge buckets are decoded.
     """
     stored = store_audience_bitmaps(spark, base, [event])
-    b_lo, b_hi = F.bitmap_bucket_number(F.lit(lo)), F.bitmap_bucket_number(F.lit(hi))
-    first_id = F.when(F.col("bucket") > 0, (F.col("bucket") - 1) * aud.BUCKET_BITS + 1).otherwise(
-        F.col("bucket") * aud.BUCKET_BITS - (aud.BUCKET_BITS - 1))
-    last_id = F.col("bucket") * aud.BUCKET_BITS
-    inside = (first_id >= lo) & (last_id <= hi)
+    b_lo, b_hi = aud.bucket_of(F.lit(lo).cast("long")), aud.bucket_of(F.lit(hi).cast("long"))
+    first_id = F.shiftleft("bucket", 16)
+    inside = (first_id >= lo) & (first_id + (aud.BUCKET_IDS - 1) <= hi)
     edge_count = F.size(F.filter(aud.member_ids("bucket", "bitmap"), lambda x: (x >= lo) & (x <= hi)))
     touched = stored.where(F.col("bucket").between(b_lo, b_hi))
     # two branches: in a single expression the decoding function would run on every bucket
-    counted = (touched.where(inside).select(F.bitmap_count("bitmap").alias("n"))
+    counted = (touched.where(inside).select(aud.member_count("bitmap").alias("n"))
                .unionAll(touched.where(~inside).select(edge_count.cast("long").alias("n"))))
     return counted.agg(F.lit(lo).cast("long").alias("lo"), F.lit(hi).cast("long").alias("hi"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("users"))
@@ -136,21 +128,39 @@ def bitmap_region_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Exact distinct users at area, city, province and overall level: ``province, city, area, users``.
 
     Rows take the place of the highest place_id sharing their geohash cell (unmatched
-    rows drop).  Leaf bitmaps per (area, bucket) are OR-ed up a rollup; the bucket stays
-    a grouping key at every level so no level ever merges more than one bucket's ids.
+    rows drop).  Areas' bitmaps are united by city, those by province, and those overall, so
+    a step only ever meets the bitmaps of one level below, bucket by bucket.
     """
     log = app_log(spark, base).where(F.col("user_id").isNotNull())
     tagged = log.select("user_id", geohash6("latitude", "longitude").alias("geo"))
     placed = geo.enrich_by_cell(tagged, geo.geo_dictionary(read_table(spark, base, "places")), "last") \
         .where(F.col("place_id").isNotNull())
-    leaves = aud.build_bitmaps(placed, ["province", "city", "area"], "user_id")
-    rolled = leaves.groupingSets(
-        [["bucket", "province", "city", "area"], ["bucket", "province", "city"], ["bucket", "province"], ["bucket"]],
-        "bucket", "province", "city", "area").agg(
-        F.bitmap_or_agg("bitmap").alias("bitmap"), F.grouping_id().alias("_level"))
-    return (rolled.groupBy("_level", "province", "city", "area")
-            .agg(F.sum(F.bitmap_count("bitmap")).cast("long").alias("users"))
-            .select("province", "city", "area", "users"))
+    names = ["province", "city", "area"]
+    path = work_path(spark, "region-bitmaps")
+    files.write_parquet(aud.build_bitmaps(placed, names, "user_id"), path)
+    level = files.read_parquet(spark, path)
+    counts = [aud.count_members(level, names)]
+    for depth in (2, 1, 0):
+        level = aud.union_bitmaps(level, names[:depth])
+        counts.append(aud.count_members(level, names[:depth]).select(
+            *[F.col(n) if n in names[:depth] else F.lit(None).cast("string").alias(n) for n in names], "users"))
+    # without any placed row there is no overall level either
+    return reduce(DataFrame.unionByName, counts).where("users > 0")
+
+
+def user_tag_bitmaps(spark: SparkSession, base: str) -> DataFrame:
+    """The users of every tag as a roaring bitmap: ``tag, value, users, bitmap``.
+
+    Tags are the event names, operating systems and products seen with a known user.  The
+    bitmaps are stored as a table, which is returned.
+    """
+    log = app_log(spark, base).where(F.col("user_id").isNotNull())
+    tags = F.inline(F.array(*[F.struct(F.lit(tag).alias("tag"), F.col(column).alias("value"))
+                              for tag, column in (("event", "event_id"), ("os", "os"), ("product", "properties.product_id"))]))
+    users = log.select("user_id", tags).where(F.col("value").isNotNull())
+    path = work_path(spark, "tag-bitmaps")
+    files.write_parquet(aud.portable_bitmaps(aud.build_bitmaps(users, ["tag", "value"], "user_id"), ["tag", "value"]), path)
+    return files.read_parquet(spark, path)
 
 
 def hll_daily_distinct(spark: SparkSession, base: str) -> DataFrame:
@@ -229,6 +239,15 @@ SELECT province, city, area, COUNT(DISTINCT user_id) AS users FROM r
 GROUP BY GROUPING SETS ((province, city, area), (province, city), (province), ())
 """
 
+# The members of every tag's bitmap, one row each.
+TAG_USERS_SQL = """
+SELECT DISTINCT tag, value, user_id FROM (
+  SELECT 'event' AS tag, event_id AS value, user_id FROM app_log
+  UNION ALL SELECT 'os', os, user_id FROM app_log
+  UNION ALL SELECT 'product', properties.product_id, user_id FROM app_log)
+WHERE value IS NOT NULL AND user_id IS NOT NULL
+"""
+
 EXACT_DAILY_DEVICES_SQL = f"""
 SELECT CAST(epoch_ms(ts) AS DATE) AS day, COUNT(DISTINCT device_id) AS devices FROM app_log
 WHERE {GOOD_DEVICE} AND ts IS NOT NULL GROUP BY 1
