@@ -2,9 +2,11 @@
 
 import datetime as dt
 import math
+import os
 
 from pyspark.sql import types as T
 
+from tests.oracle import spark_rows
 from tracklens.functions.columns import has_text, utc_day, zero_pad
 from tracklens.functions.sql_functions import register_inverse_distance, register_zero_filled_avg
 from tracklens.sources import files, jdbc
@@ -106,3 +108,39 @@ def test_scale_settings_grow_with_the_shuffle():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(large["spark.sql.shuffle.partitions"]) == 8_193
     assert large["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_log_with_inferred_schema_keeps_its_columns(spark, small, data_dir, tmp_path):
+    from tracklens.plans.log_jobs import INFERRED_COLUMNS, log_with_inferred_schema
+    from tracklens.sources.tables import read_table
+
+    names = [c.split(".")[-1] for c in INFERRED_COLUMNS]
+    for k, log in enumerate((read_table(spark, small, "app_log"), read_table(spark, os.path.join(data_dir, "odd"), "app_log"),
+                             read_table(spark, small, "app_log").limit(0), read_table(spark, small, "app_log").where("properties IS NULL"))):
+        log.write.json(str(tmp_path / str(k)))
+        got = log_with_inferred_schema(spark, str(tmp_path / str(k)))
+        assert got.columns == names
+        assert spark_rows(got) == spark_rows(log.select(*INFERRED_COLUMNS))
+
+
+def test_repeated_loads_read_only_their_days(spark, small):
+    import datetime as dt
+
+    from tracklens.plans import log_jobs
+    from tracklens.sources import catalog
+    from tracklens.sources.tables import SCHEMAS, read_table
+    from tracklens.session import unique_name, work_path
+
+    table, rejected, folder = unique_name("events"), unique_name("rejected"), work_path(spark, "loads")
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["app_log"].fields)
+    catalog.create_partitioned_table(spark, table, f"{ddl}, province STRING, city STRING, area STRING", "dt", "DATE", f"{folder}/events")
+    spark.sql(f"CREATE TABLE {rejected} ({ddl}, reason STRING) USING parquet LOCATION '{folder}/rejected'")
+    log, places = read_table(spark, small, "app_log"), read_table(spark, small, "places")
+    # the second load brings late events of days that are there, and repeats others
+    for part in (log.where("log_id % 3 != 0"), log.where("log_id % 3 != 1"), log):
+        log_jobs.load_log(part, places, table, rejected)
+    assert spark.table(table).count() + spark.table(rejected).count() == log.select("log_id").distinct().count()
+    assert spark.table(table).select("log_id").distinct().count() == spark.table(table).count()
+    plan = log_jobs.loaded_events(spark, table, [dt.date(2024, 3, 5)])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan or "PartitionFilters: [dt" in plan
+    assert spark.table(table).where("dt = DATE '2024-03-05'").count() == log_jobs.loaded_events(spark, table, [dt.date(2024, 3, 5)]).count()

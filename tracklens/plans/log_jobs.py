@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracklens.functions.columns import has_text, utc_day
 from tracklens.functions.geo import geohash6
@@ -134,24 +139,52 @@ def event_partition_static(spark: SparkSession, base: str, day: str = "2024-03-0
                                                F.countDistinct("device_id").cast("long").alias("devices"))
 
 
+#: Log columns and fields of its nested properties, with their types, as read from lines without a schema.
+INFERRED_COLUMNS = {"log_id": "bigint", "device_id": "string", "event_id": "string", "ts": "bigint", "latitude": "double", "longitude": "double",
+                    "properties.keywords": "string", "properties.product_id": "string", "properties.page_id": "string", "properties.account": "string"}
+
+
+def log_with_inferred_schema(spark: SparkSession, json_path: str) -> DataFrame:
+    """The log from JSON lines whose names, nesting and types come from the data alone.
+
+    The inferred schema is logged.  JSON lines leave null fields out, so a field that no line
+    has is null in every row.
+    """
+    log = files.read_json_lines(spark, json_path)
+    logging.getLogger(__name__).info("schema inferred from %s: %s", json_path, log.schema.simpleString())
+    nested = {f.name: f.dataType for f in log.schema.fields}
+    found = {*nested, *(f"{name}.{f.name}" for name, kind in nested.items() if isinstance(kind, T.StructType) for f in kind.fields)}
+    return log.select(*[(F.col(c) if c in found else F.lit(None)).cast(kind).alias(c.split(".")[-1]) for c, kind in INFERRED_COLUMNS.items()])
+
+
 def load_log(log: DataFrame, places: DataFrame, table: str, quarantine: str) -> None:
     """Add the log's new events to two catalog tables: good ones, with the names of their place, to
     ``table`` (partitioned by day ``dt``), the others with their reason to ``quarantine``.
 
     Events that a table already holds are left out, so a log can be loaded again, and late
-    events join the others of their own day.
+    events join the others of their own day.  Only the days that occur in the log are read
+    back, however many the table holds; rejected events are sought by their time of receipt.
     """
     spark = log.sparkSession
     checked = log.dropDuplicates(["log_id"]).withColumn("status", validation_status())
-    bad = checked.where("status != 'ok'").join(spark.table(quarantine).select("log_id"), "log_id", "left_anti")
+    bad = checked.where("status != 'ok'")
+    first, last = log.where(validation_status() != "ok").agg(F.min("recv_time").cast("string"), F.max("recv_time").cast("string")).first()
+    held = spark.table(quarantine).where(F.col("recv_time").between(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"))).select("log_id")
+    bad = bad.join(held, "log_id", "left_anti")
     bad.select(*LOG_COLUMNS, F.col("status").alias("reason")).write.insertInto(quarantine)
 
     good = checked.where("status = 'ok'").withColumn("dt", utc_day("ts")).withColumn("geo", geohash6("latitude", "longitude"))
-    new = good.join(spark.table(table).select("dt", "log_id"), ["dt", "log_id"], "left_anti")
+    days = [r[0] for r in log.where(validation_status() == "ok").select(utc_day("ts")).distinct().collect()]  # one row per calendar day
+    new = good.join(loaded_events(spark, table, days), ["dt", "log_id"], "left_anti")
     named = geo.enrich_by_cell(new, geo.geo_dictionary(places), "last")
     catalog.insert_dynamic_partitions(spark, named, table, [*LOG_COLUMNS, "province", "city", "area"], "dt")
 
 
+def loaded_events(spark: SparkSession, table: str, days: Sequence[dt.date]) -> DataFrame:
+    """``dt, log_id`` of the events that ``table`` holds for some days; other days' files are not opened."""
+    return spark.table(table).where(F.col("dt").isin(list(days))).select("dt", "log_id")
+
+
 def log_warehouse_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the raw log into a new warehouse table, one partition per UTC day:
     ``log_id, device_id, user_id, event_id, ts, dt, province, city, area`` read back."""

@@ -74,24 +74,15 @@ def top3_salary_by_gender(spark: SparkSession, base: str, n: int = 3) -> DataFra
     return ranked.select("gender", F.col("rn").cast("int"), "emp_id", "name", "total_salary")
 
 
-def udaf_mean_salary(spark: SparkSession, base: str, salt_buckets: int = 64) -> DataFrame:
-    """Per dept, the mean salary reading nulls as 0, through the SQL aggregate ``zero_filled_avg``.
+def udaf_mean_salary(spark: SparkSession, base: str) -> DataFrame:
+    """Per dept, the mean salary reading nulls as 0: ``dept, mean_salary, rows``.
 
-    The Python aggregate runs on (dept, hash(pay_id) mod buckets) sub-groups so that a
-    large dept is spread over many tasks; sub-group means are combined weighted by their
-    row counts (computed by a built-in aggregate, since pandas aggregates cannot be mixed
-    with others in one grouping).
+    SQL users get the same average as the aggregate ``zero_filled_avg``.  The report itself
+    uses built-in aggregates, which are partial, so a large dept is no bottleneck.
     """
-    fn = register_zero_filled_avg(spark)
-    view = unique_name("payments")
-    _payments(spark, base).createOrReplaceTempView(view)
-    salt = f"pmod(xxhash64(pay_id), {int(salt_buckets)})"
-    return spark.sql(f"""
-        WITH means AS (SELECT dept, {salt} AS s, {fn}(salary) AS m FROM {view} GROUP BY dept, {salt}),
-             sizes AS (SELECT dept, {salt} AS s, COUNT(*) AS n FROM {view} GROUP BY dept, {salt})
-        SELECT dept, SUM(m * n) / SUM(n) AS mean_salary, CAST(SUM(n) AS BIGINT) AS rows
-        FROM means JOIN sizes USING (dept, s) GROUP BY dept
-    """)
+    register_zero_filled_avg(spark)
+    return _payments(spark, base).groupBy("dept").agg(F.avg(F.coalesce("salary", F.lit(0.0))).alias("mean_salary"),
+                                                      F.count(F.lit(1)).cast("long").alias("rows"))
 
 
 def mergeable_mean_by_dept(spark: SparkSession, base: str) -> DataFrame:
