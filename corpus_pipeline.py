@@ -21,12 +21,18 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones; rows without an id stay."""
-    groups = saved(shingle_join.similar_groups(docs), "similar-groups")
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    rest, some = split_by_ids(docs, dropped.union(repeated))
-    return rest.unionByName(some.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns))
+    """Keep one row of each group of similar texts, that with the smallest id; rows without an id stay.
+
+    Rows are told apart by id and text, so one that shares its id with a near copy is judged by its own text.
+    """
+    groups = saved(shingle_join.similar_groups(docs).where("doc_id IS NOT NULL")
+                   .select(F.xxhash64("doc_id", "text_hash").alias("row"), "representative"), "similar-groups")
+    dropped = groups.where("NOT representative").select("row").distinct()
+    repeated = groups.groupBy("row").count().where("count > 1").select("row")
+    row = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.xxhash64("text")))
+    rest, some = split_by_ids(docs, dropped.union(repeated), row)
+    kept = some.select(F.struct(*docs.columns).alias("doc"), row.alias("row")).join(dropped, "row", "left_anti")
+    return rest.unionByName(kept.where("row IS NOT NULL").dropDuplicates(["row"]).unionByName(kept.where("row IS NULL")).select("doc.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ What survives is verified on the shingles themselves.
 The tree is distributed.  Put in one fixed order (very common shingles last), the first
 quarter of a text's shingles must contain one of any similar text's first quarter.  So each
 text is routed by these leading shingles, and the texts that share one meet under the
-smallest of them, the pivot.  First every text is compared with its pivots only, and linked
-groups are formed; large groups of copies thus cost one comparison per copy.  Where texts
-under a pivot still belong to different groups, the R-tree searches for links between them.
+smallest of them, the pivot.  Every text is first compared with one pivot, that of most of its
+leading shingles, and linked groups are formed; large groups of copies thus cost one
+comparison per copy.  Only pivots that are still in another group are compared next.  Where
+texts under a pivot then belong to different groups, the R-tree searches for links between them.
 
 Defined results: equal sets are one node, however many documents have them; a text with
 fewer words than a shingle is one shingle; one without words has an empty set and links
@@ -120,7 +121,7 @@ def _leading(docs: DataFrame) -> DataFrame:
 
 
 def _pivots(leading: DataFrame) -> DataFrame:
-    """(pivot, node): texts that share a leading shingle with a smaller node, the smallest for that shingle."""
+    """(pivot, node, shared): texts that share leading shingles with a smaller node, the smallest for those shingles."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, pivot = None, 0                       # a run may go on in the next batch
         for batch in batches:
@@ -130,11 +131,11 @@ def _pivots(leading: DataFrame) -> DataFrame:
                 first = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
                 pivots = np.where(first < 0, pivot, who[first])
                 last, pivot = key[-1], pivots[-1]
-                pairs = np.unique(np.stack([pivots, who], 1)[pivots != who], axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["pivot", "node"])
+                pairs, shared = np.unique(np.stack([pivots, who], 1)[pivots != who], axis=0, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(shared)], ["pivot", "node", "shared"])
 
     return (leading.repartition("shingle").sortWithinPartitions("shingle", "node")
-            .mapInArrow(runs, "pivot bigint, node bigint").distinct())
+            .mapInArrow(runs, "pivot bigint, node bigint, shared bigint").groupBy("pivot", "node").agg(F.sum("shared").alias("shared")))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -232,28 +233,41 @@ def _between_groups(under: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
-    """For every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id."""
+    """For every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, text_hash and representative.
+
+    One row of each group is its representative (with every row that repeats it).
+    """
     pivots = saved(_pivots(_leading(docs)), "pivots")
     met = HashFilter(pivots.select(F.explode(F.array("pivot", "node")).alias("node")), bits=24)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, sizes, counts = [], [], []
-            for _, s in shingle_sets(batch.column(1)):
+            for _, s in shingle_sets(batch.column(2)):
                 nodes.append(node(s))
                 sizes.append(len(s))
                 near = len(s) > 0 and met.maybe(np.array(nodes[-1:]))[0]
                 counts.append(point(s) if near else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
-                                             ["doc_id", "node", "size", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
+                                             ["doc_id", "text_hash", "node", "size", "counts"])
 
-    texts = saved(docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, node bigint, size bigint, counts binary"), "count-vectors")
+    texts = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+                  .mapInArrow(describe, "doc_id bigint, text_hash bigint, node bigint, size bigint, counts binary"), "count-vectors")
     points = texts.where("counts IS NOT NULL").select("node", "size", "counts").dropDuplicates(["node"])
-    close = saved(_possible(pivots.select(F.col("pivot").alias("a"), F.col("node").alias("b")), points), "pivot-pairs")
-    links = saved(_verified(docs, close), "pivot-links")
-    groups = components(links)
 
-    members = pivots.unionByName(pivots.select("pivot", F.col("pivot").alias("node")).distinct())
+    def compared(pairs: DataFrame) -> DataFrame:
+        return saved(_verified(docs, saved(_possible(pairs, points), "pivot-pairs")), "pivot-links")
+
+    first = pivots.groupBy("node").agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("pivot"))
+    links = compared(first.select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+    groups = saved(components(links), "first-groups")
+    # pivots in the text's own group need no comparison; the first one was compared already
+    apart = (pivots.select("pivot", "node").join(first.withColumnRenamed("pivot", "compared"), "node")
+             .join(groups.toDF("node", "own"), "node", "left").join(groups.toDF("pivot", "other"), "pivot", "left")
+             .where((F.col("pivot") != F.col("compared")) & (F.coalesce("own", "node") != F.coalesce("other", "pivot"))))
+    groups = components(groups.toDF("a", "b").unionByName(compared(apart.select(F.col("pivot").alias("a"), F.col("node").alias("b")))))
+
+    members = pivots.select("pivot", "node").unionByName(pivots.select("pivot", F.col("pivot").alias("node")).distinct())
     # a pivot with a single text was compared completely
     several = pivots.groupBy("pivot").count().where("count > 1").select("pivot")
     under = (members.join(several, "pivot").join(groups.withColumnRenamed("id", "node"), "node", "left")
@@ -262,12 +276,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     more = _verified(docs, saved(_between_groups(under.join(mixed, "pivot"), points), "box-pairs"))
     final = components(groups.toDF("a", "b").unionByName(more))  # groups found before are stars already
 
-    ids = texts.join(final.withColumnRenamed("id", "node"), "node", "left").select("doc_id", "size", F.coalesce("component", "node").alias("group"))
-    least = ids.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
+    ids = texts.join(final.withColumnRenamed("id", "node"), "node", "left").select("doc_id", "text_hash", "size", F.coalesce("component", "node").alias("group"))
+    least = ids.where("size > 0 AND doc_id IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("least"))
+    grouped = F.col("size") > 0
     return ids.join(least, "group", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", F.col("size").alias("n_shingles"), F.when(grouped, F.col("least.doc_id")).otherwise(F.col("doc_id")).alias("component_id"), "text_hash",
+        F.coalesce(~grouped | (F.struct("doc_id", "text_hash") == F.col("least")) | F.col("doc_id").isNull(), F.lit(True)).alias("representative"))
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of 0.75 or more."""
-    return similar_groups(read_table(spark, base, "documents"))
+    return similar_groups(read_table(spark, base, "documents")).select("doc_id", "n_shingles", "component_id")

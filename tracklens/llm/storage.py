@@ -48,18 +48,19 @@ class HashFilter:
         return (self.bitmap[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` cut in two: rows whose doc_id is surely not in ``ids`` (one BIGINT column), and the few that may be.
+def split_by_ids(docs: DataFrame, ids: DataFrame, key: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """``docs`` cut in two: rows whose ``key`` (doc_id) is surely not in ``ids`` (one BIGINT column), and the few that may be.
 
     Only the second part needs a join, so most texts are never shuffled.
     """
+    key = F.col("doc_id") if key is None else key
     listed = HashFilter(ids.select(F.xxhash64(ids.columns[0])), bits=24)
 
     @F.pandas_udf("boolean")
     def maybe(key: pd.Series) -> pd.Series:
         return pd.Series(listed.maybe(key.to_numpy(np.int64)))
 
-    mark = maybe(F.xxhash64("doc_id"))
+    mark = maybe(F.xxhash64(key))
     return docs.where(~mark), docs.where(mark)
 
 
