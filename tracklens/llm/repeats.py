@@ -174,8 +174,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for text, ranges in zip(batch.column("text"), batch.column("ranges")):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int32)
-                np.add.at(change, ranges.values.field("start").to_numpy(), 1)
-                np.add.at(change, ranges.values.field("end").to_numpy(), -1)
+                # groups of windows that a repeated row's ends cut off reach beyond them
+                np.add.at(change, ranges.values.field("start").to_numpy().clip(0, len(data)), 1)
+                np.add.at(change, ranges.values.field("end").to_numpy().clip(0, len(data)), -1)
                 gone = np.cumsum(change)[:-1] > 0
                 kept = data[~gone].tobytes()
                 out.append((int(gone.sum()), int((gone & ~np.concatenate([[False], gone[:-1]])).sum()), hashlib.sha256(kept).hexdigest(), kept))
@@ -196,4 +197,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def unrepeated_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents without their repeated 400-byte strings: sizes and a digest of what stays."""
-    return remove_repeats(read_table(spark, base, "documents")).drop("kept")
+    return remove_repeats(read_table(spark, base, "documents")).drop("kept").withColumn("n_kept", F.col("n_bytes") - F.col("n_removed"))
