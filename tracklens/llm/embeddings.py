@@ -11,8 +11,8 @@ Each vector then queries the index:
   approximation.  The limit is widened by that member's own stored quantisation error;
 - what passes is ranked again by exact cosine in double precision, so no link is false.
 
-Defined results: vectors that are null, zero, of another length than most, or with null
-or non-finite components link with nothing; equal vectors link with each other; a row
+Defined results: vectors that are null, zero, or with null or non-finite components link
+with nothing; vectors of each length have an index of their own; equal vectors link with each other; a row
 without an id links with nothing; rows repeated under one id are one vector; an empty
 table gives an empty result; other columns are ignored.
 """
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -108,21 +109,32 @@ def _groups(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def near_duplicates(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding): vec_id, n_links, component_id, kept."""
     spark = vectors.sparkSession
-    radius = float(np.sqrt(2 - 2 * least_cosine))
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
     good = (F.col("vec_id").isNotNull() & F.col("x").isNotNull() & F.exists("x", lambda v: v != 0)
             & F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
     rows = rows.withColumn("x", F.when(F.coalesce(good, F.lit(False)), F.col("x")))
     # equal vectors are searched once; the smallest id stands for them
     distinct = saved(rows.where("x IS NOT NULL").groupBy("x").agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies")), "distinct-vectors")
-    size = distinct.groupBy(F.size("x").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if size is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = distinct.where(F.size("x") == size[0])
+    widths = distinct.groupBy(F.size("x").alias("width")).count().where("count > 1").collect()
+    if not widths:
+        found = spark.createDataFrame([], "id bigint, root bigint, links bigint")
+    else:
+        found = reduce(DataFrame.unionByName, [_linked(distinct.where(F.size("x") == w["width"]), w["count"], least_cosine) for w in widths])
+    joined = (distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+              .join(components(found.select("id", "root")), "id", "left")
+              .select("x", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
+    return (rows.join(joined, "x", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
+
+
+def _linked(usable: DataFrame, rows: int, least_cosine: float) -> DataFrame:
+    """Links between distinct vectors of one length (id, copies, x): id, root and links; roots connect what is linked."""
+    spark, radius = usable.sparkSession, float(np.sqrt(2 - 2 * least_cosine))
     sample = usable.orderBy(F.xxhash64("id"), "id").limit(TRAINING_ROWS).select("x").toPandas()
     x = np.stack(sample["x"].to_numpy())
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    index = spark.sparkContext.broadcast(Index.fit(x, int(np.clip(size[1] // LIST_ROWS, 1, MOST_LISTS))))  # bounded by the sample
+    index = spark.sparkContext.broadcast(Index.fit(x, int(np.clip(rows // LIST_ROWS, 1, MOST_LISTS))))  # bounded by the sample
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -173,13 +185,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame
 
     keys = ["list", "block", "ask"]
     queries = queries.toDF(*queries.columns)  # new names for columns that both sides took from one table
-    found = saved(queries.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(search, "id bigint, root bigint, links bigint"), "vector-links")
-    joined = (distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-              .join(components(found.select("id", "root")), "id", "left")
-              .select("x", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
-    return (rows.join(joined, "x", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
+    return saved(queries.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(search, "id bigint, root bigint, links bigint"), "vector-links")
 
 
 def duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
