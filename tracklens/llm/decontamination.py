@@ -7,14 +7,15 @@ values must have been replaced consistently: one value of the item always by the
 
 A document is reported for an item when it, or one occurrence in it, holds enough of the item's
 windows and its slots are consistent, or a long unbroken passage of the item word for word.  Defined results: null and empty texts match nothing; an item with fewer
-words than a window is matched as a whole, one with fewer than ``LEAST_WORDS`` ordinary
-words not at all; repeated rows are reported once; empty tables give an empty result; other
+words than a window is matched as a whole; one with fewer than ``LEAST_WORDS`` ordinary
+words is only found where it stands whole and word for word, and one with fewer words than
+that in all is not sought; repeated rows are reported once; empty tables give an empty result; other
 columns are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import product
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.llm.storage import HashFilter, saved
-from tracklens.llm.textops import PUNCTUATION, Block, Words, blocks, stretches, words
+from tracklens.llm.textops import PUNCTUATION, Block, Words, blocks, per_doc, stretches, words
 from tracklens.sources.tables import read_table
 
 WINDOW = 8
@@ -43,6 +44,8 @@ CONSISTENT = 0.75
 UNITS = ("mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg lb lbs oz ton tons ml cl l liter liters litre litres "
          "s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years "
          "percent usd eur dollar dollars euro euros cent cents hz khz mhz ghz w kw kwh v volt volts kb mb gb tb")
+#: Keeps hashes of exact runs apart from those of templates.
+EXACT = np.uint64(0x5BD1E995)
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 _UNITS = np.sort(next(iter([words(b, PUNCTUATION).hashes for b in blocks(pa.array([UNITS]))])))
 _DIGIT = np.isin(np.arange(256), np.arange(48, 58))
@@ -97,7 +100,15 @@ def template(block: Block, lower: Block, names: bool = True) -> tuple[Words, np.
             np.where(kind == 0, np.uint64(0), values), case[kept])
 
 
-def windows(texts: DataFrame, sizes: list[int] | None, wanted: HashFilter | None = None) -> DataFrame:
+def exact_windows(lower: Block, least: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of a lower-case block, and the place and hash of every run of ``least`` (by text) of them; 0 takes none."""
+    found = words(lower, PUNCTUATION)
+    size, at = least[found.doc], np.arange(len(found.hashes))
+    keep = np.flatnonzero((size > 0) & (at + size <= found.bounds[found.doc + 1]))
+    return found, keep, stretches(found, keep, keep + size[keep]) ^ EXACT
+
+
+def windows(texts: DataFrame, sizes: list[int] | None, wanted: HashFilter | None = None, exact_sizes: Sequence[int] = ()) -> DataFrame:
     """Template windows of ``texts`` (id, text): id, window hash, place, number of windows, slot values.
 
     ``sizes`` None takes ``WINDOW`` tokens, or the whole template of a shorter text; else
@@ -105,12 +116,17 @@ def windows(texts: DataFrame, sizes: list[int] | None, wanted: HashFilter | None
 
     Windows in capitals only match each other.  A text without ``sizes`` gives all its windows
     in both ways, as it may be copied in either.  ``wanted`` keeps the windows that may be among those of a benchmark.
+
+    Texts without ``sizes`` that have too few ordinary words give runs of their very words
+    instead (``exact``); ``exact_sizes`` takes such runs from all texts.
     """
+    names = ["id", "window", "place", "windows", "size", "slots", "capitals", "exact"]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, names in product(blocks(batch.column(1)), [True] if sizes else [True, False]):
+            for block, names_told in product(blocks(batch.column(1)), [True] if sizes else [True, False]):
                 lower = next(blocks(pc.utf8_lower(batch.column(1).slice(block.first, block.rows)), 1 << 62))
-                found, values, case = template(block, lower, names)
+                found, values, case = template(block, lower, names_told)
                 case = _sums(case)
                 count, doc, at = len(found.hashes), found.doc, np.arange(len(found.hashes))
                 plain = np.flatnonzero(values == 0)
@@ -121,7 +137,7 @@ def windows(texts: DataFrame, sizes: list[int] | None, wanted: HashFilter | None
                     end = np.maximum(at + least, filled)
                     keep = np.flatnonzero(end <= found.bounds[doc + 1])
                     runs = np.bincount(doc[keep], minlength=block.rows)
-                    capitals = case[end[keep]] > case[keep] if sizes else np.full(len(keep), not names)
+                    capitals = case[end[keep]] > case[keep] if sizes else np.full(len(keep), not names_told)
                     hashes = stretches(found, keep, end[keep]) ^ capitals.astype(np.uint64)
                     if wanted is not None:
                         chosen = wanted.maybe(hashes)
@@ -131,10 +147,26 @@ def windows(texts: DataFrame, sizes: list[int] | None, wanted: HashFilter | None
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).slice(block.first, block.rows).take(pa.array(rows)),
                         pa.array(hashes.view(np.int64)), pa.array(keep - found.bounds[rows], pa.int32()), pa.array(runs[rows], pa.int32()),
-                        pa.array(np.broadcast_to(least, count)[keep], pa.int32()), pa.array(slots, pa.list_(pa.int64())), pa.array(capitals)],
-                        ["id", "window", "place", "windows", "size", "slots", "capitals"])
-
-    return texts.toDF("id", "text").mapInArrow(cut, "id bigint, window bigint, place int, windows int, size int, slots array<bigint>, capitals boolean")
+                        pa.array(np.broadcast_to(least, count)[keep], pa.int32()), pa.array(slots, pa.list_(pa.int64())), pa.array(capitals),
+                        pa.array(np.zeros(len(keep), bool))], names)
+                if names_told:
+                    length = np.diff(words(lower, PUNCTUATION).bounds) if not sizes else None
+                    few = None if sizes else (per_doc(values == 0, found.bounds) < LEAST_WORDS) & (length >= LEAST_WORDS)
+                    for least in [np.full(block.rows, s) for s in exact_sizes] if sizes else [np.where(few, np.minimum(length, WINDOW), 0)]:
+                        found, keep, hashes = exact_windows(lower, least)
+                        rows = found.doc[keep]
+                        runs = np.bincount(rows, minlength=block.rows)
+                        if wanted is not None:
+                            chosen = wanted.maybe(hashes)
+                            keep, hashes, rows = keep[chosen], hashes[chosen], rows[chosen]
+                        yield pa.RecordBatch.from_arrays([
+                            batch.column(0).slice(block.first, block.rows).take(pa.array(rows)),
+                            pa.array(hashes.view(np.int64)), pa.array(keep - found.bounds[rows], pa.int32()), pa.array(runs[rows], pa.int32()),
+                            pa.array(least[rows], pa.int32()), pa.array([[]] * len(rows), pa.list_(pa.int64())),
+                            pa.array(np.zeros(len(rows), bool)), pa.array(np.ones(len(rows), bool))], names)
+
+    return texts.toDF("id", "text").mapInArrow(
+        cut, "id bigint, window bigint, place int, windows int, size int, slots array<bigint>, capitals boolean, exact boolean")
 
 
 #: Kind of the part that one exact offset makes.
@@ -158,19 +190,21 @@ def _parts() -> Column:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains: doc_id, item_id, coverage, consistency."""
     items = saved(windows(benchmark.select("item_id", "text"), None), "benchmark-windows")
-    sizes = sorted({WINDOW, *(r[0] for r in items.select("size").distinct().collect())})  # at most WINDOW different sizes
+    used = items.select("size", "exact").distinct().collect()  # at most WINDOW different sizes of each kind
+    sizes = sorted({WINDOW, *(r["size"] for r in used if not r["exact"])})
     wanted = HashFilter(items.select("window"))
-    found = saved(windows(docs.select("doc_id", "text"), sizes, wanted), "document-windows")
+    found = saved(windows(docs.select("doc_id", "text"), sizes, wanted, [r["size"] for r in used if r["exact"]]), "document-windows")
     matches = (found.select(F.col("id").alias("doc_id"), "window", F.col("place").alias("doc_place"), F.col("slots").alias("doc_slots"))
-               .join(items.select(F.col("id").alias("item_id"), "window", "place", "windows", "slots", "capitals"), "window"))
-    groups = matches.withColumn("part", F.explode(_parts())).groupBy("doc_id", "item_id", "capitals", "part").agg(
+               .join(items.select(F.col("id").alias("item_id"), "window", "place", "windows", "slots", "capitals", "exact"), "window"))
+    groups = matches.withColumn("part", F.explode(_parts())).groupBy("doc_id", "item_id", "capitals", "exact", "part").agg(
         (F.count_distinct("place") / F.max("windows")).alias("coverage"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "doc_slots")))).alias("values"),
         F.array_sort(F.collect_set(F.when((F.col("part.kind") == OFFSET) & (F.col("slots") == F.col("doc_slots")), F.col("place")))).alias("verbatim"))
     replaced = F.size(F.array_distinct(F.transform("values", lambda v: v["slots"])))
     consistency = F.when(F.size("values") == 0, 1.0).otherwise(replaced / F.size("values"))
     passage = F.exists(F.transform("verbatim", lambda at, i: F.get("verbatim", i + VERBATIM - 1) == at + VERBATIM - 1), lambda same: F.coalesce(same, F.lit(False)))
-    return (groups.withColumn("consistency", consistency).where((F.col("coverage") >= COVERAGE) & (F.col("consistency") >= CONSISTENT) | passage)
+    whole = ~F.col("exact") | (F.col("coverage") == 1) & (F.col("part.kind") == OFFSET)
+    return (groups.withColumn("consistency", consistency).where(whole).where((F.col("coverage") >= COVERAGE) & (F.col("consistency") >= CONSISTENT) | passage)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best")).select("doc_id", "item_id", "best.*"))
 
 
