@@ -62,16 +62,17 @@ def repetition_rates(docs: DataFrame, targets: DataFrame, epochs: float = 1.0) -
 def replicate(docs: DataFrame, targets: DataFrame, epochs: float = 1.0, seed: int = 17) -> DataFrame:
     """``docs`` repeated to the target weights and shuffled, with ``copy`` numbering each document's copies from 0.
 
-    ``epochs`` is the size of the result relative to ``docs``.
+    ``epochs`` is the size of the result relative to ``docs``.  A column ``copy`` of ``docs`` is
+    replaced; all others stay, whatever their names.
     """
     # written first: Spark then knows how few sources there are and sends them to the documents, not the reverse
-    rates = saved(repetition_rates(docs, targets, epochs).withColumnRenamed("source", "_source"), "repetition-rates")
-    copies = F.size(F.filter("steps", lambda p: p <= uniform(F.col("doc_id"), F.lit(seed))))
-    repeated = (docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-                .withColumn("_copies", copies).where("_copies > 0")
-                .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).drop("_source", "rate", "steps", "_copies"))
-    place = F.xxhash64("doc_id", "copy", F.lit(seed + 1))
-    return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    rates = saved(repetition_rates(docs, targets, epochs).select("source", "steps"), "repetition-rates")
+    kept = docs.select(F.struct(*[c for c in docs.columns if c != "copy"]).alias("doc"))
+    copies = F.size(F.filter("steps", lambda p: p <= uniform(F.col("doc.doc_id"), F.lit(seed))))
+    repeated = (kept.join(rates, F.col("doc.source").eqNullSafe(F.col("source"))).select("doc", copies.alias("copies")).where("copies > 0")
+                .select("doc", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")))
+    placed = repeated.withColumn("place", F.xxhash64("doc.doc_id", "copy", F.lit(seed + 1)))
+    return placed.repartition("place").sortWithinPartitions("place").select("doc.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -146,7 +146,9 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                         lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    return find_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).drop("secrets")
+    found = find_secrets(docs.select("text", F.struct(*docs.columns).alias("_row")))
+    text = F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))
+    return found.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def _listed(spans: Column) -> Column:
