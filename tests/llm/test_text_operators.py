@@ -176,10 +176,67 @@ def test_base_likelihood_matches_counts(docs, texts):
         assert abs(got[i].base_score - want) < 1e-6 and got[i].n_tokens == got[i].n_known == len(words) and got[i].score < 0
 
 
-def test_network_predicts_nearly_all_words(docs, texts):
-    model = language_model.train(docs, language_model.word_counts(docs))
-    ids = language_model._batches(docs.select("text").toArrow().combine_chunks().to_batches()[0], 0, model)[0]
-    assert (ids < len(model.net.inputs) - language_model.SHAPES - 1).mean() >= 0.99
+def test_probabilities_of_all_words_sum_to_one(docs):
+    counts = language_model.word_counts(docs)
+    model = language_model.train(docs, counts)
+    rows = counts.toArrow()
+    hashes, slots = rows.column("word").to_numpy().view(np.uint64), rows.column("slot").to_numpy().astype(np.int64)
+    leaves, known = model.look_up(hashes, slots)
+    assert (known == rows.column("count").to_numpy()).all()
+    shares = np.bincount(leaves, 10 ** model.within_leaf(leaves, known, slots), language_model.LEAVES)
+    # in a shared leaf, one unseen word is left
+    shares[language_model.HEAD:] += 0.1 / model.shared_mass
+    used = np.concatenate([np.arange(min(len(hashes), language_model.HEAD)), np.arange(language_model.HEAD, language_model.LEAVES)])
+    assert np.allclose(shares[used], 1)
+    for state in np.random.default_rng(1).normal(size=(3, language_model.HIDDEN)).astype(np.float32):
+        every = np.arange(language_model.LEAVES)
+        logs = model.net.losses(np.tile(state, (len(every), 1)), every)[0].astype(float)
+        assert abs(np.exp(logs).sum() - 1) < 1e-3
+
+
+def test_gradients_match_finite_differences():
+    rng = np.random.default_rng(6)
+    net = language_model.Recurrent(rng.integers(0, 50, language_model.LEAVES).astype(float))
+    for name in net.NAMES:
+        setattr(net, name, getattr(net, name).astype(np.float64))
+    after, wanted = rng.normal(size=(40, language_model.HIDDEN)), rng.integers(0, language_model.LEAVES, 40)
+    _, back, slopes = net.losses(after, wanted, learn=True)
+    loss = lambda: -net.losses(after, wanted)[0].astype(np.float64).sum()
+    for _ in range(20):
+        k = int(rng.integers(0, language_model.LEVELS))
+        met, slope = slopes[f"branch{k}"]
+        n, i, j = int(rng.integers(0, len(met))), int(rng.integers(0, language_model.HIDDEN)), int(rng.integers(0, language_model.BRANCHES))
+        weights, change = getattr(net, f"branch{k}"), []
+        for step in (1e-2, -2e-2):
+            weights[met[n], i, j] += step
+            change.append(loss())
+        weights[met[n], i, j] += 1e-2
+        assert abs((change[0] - change[1]) / 2e-2 - slope[n, i, j]) < 2e-2
+    change = []
+    for step in (1e-2, -2e-2):
+        after[3, 5] += step
+        change.append(loss())
+    assert abs((change[0] - change[1]) / 2e-2 - back[3, 5]) < 2e-2
+
+
+def test_backpropagation_through_time_matches_finite_differences():
+    rng = np.random.default_rng(7)
+    net = language_model.Recurrent(np.ones(language_model.LEAVES))
+    given, wanted = rng.integers(0, 30, (6, 3)), rng.integers(0, 30, (6, 3))
+    fresh, used = np.zeros((6, 3), bool), np.ones((6, 3), bool)
+    fresh[0] = fresh[3, 1] = True
+    state = np.zeros((3, language_model.HIDDEN), np.float32)
+    loss = lambda: -float(net.losses(net.forward(given, fresh, state)[0].reshape(-1, language_model.HIDDEN), wanted.ravel())[0].astype(np.float64).sum())
+    before, seen = net.carry.copy(), {}
+    net.learn(given, wanted, fresh, used, state, seen, rate=0.0)
+    size = np.sqrt(seen["carry"] - np.float32(1e-5)) * given.size    # the size of each slope
+    for i, j in rng.integers(0, [language_model.HIDDEN, 3 * language_model.HIDDEN], (12, 2)):
+        change = []
+        for step in (3e-2, -3e-2):
+            net.carry[i, j] = before[i, j] + step
+            change.append(loss())
+        net.carry[i, j] = before[i, j]
+        assert abs(abs(change[0] - change[1]) / 6e-2 - size[i, j]) < 3e-2
 
 
 def test_marginals_match_enumeration():

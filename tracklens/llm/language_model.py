@@ -1,10 +1,12 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 Tokens are white-space separated words, A-Z lower-cased, and one end token per document.
-The words that make up nearly all tokens are predicted in two steps: first the word's class,
-then the word within it.  The others form a few more classes by their shape; within those, a word's
-probability follows its count in the corpus.  All counts are exact and cover all
-training documents.
+Every word belongs to one of a fixed number of leaves of a tree.  Each of the most frequent
+words has a leaf of its own; the others share leaves by their first letters.  The network predicts
+the leaf in context, one branch of the tree after the other; within a shared leaf, a word's
+probability follows its count in the corpus.  So the network's size does not depend on the
+vocabulary, yet it predicts every token, seen or not, and probabilities sum to 1.  All counts
+are exact and cover all training documents.
 
 The recurrent part is trained by truncated backpropagation through time.  Every task
 improves a common starting model on its own documents, and the results are averaged by
@@ -28,15 +30,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.llm.storage import held_out, saved
-from tracklens.llm.textops import Block, blocks, words
+from tracklens.llm.textops import Block, blocks, prefixes, words
 from tracklens.sources.tables import read_table
 
-#: Share of the training tokens whose words the network predicts itself; the others count as rare.
-COVERED = 0.99
-#: Classes of rare words: by a last punctuation mark, a non-ASCII letter, and length.
-SHAPES = 8
+#: The tree of leaves: branches of a node, levels, and leaves in all.
+BRANCHES, LEVELS = 16, 3
+LEAVES = BRANCHES ** LEVELS
+#: Words with a leaf of their own; the other leaves are for words with equal first bytes.
+HEAD, START_BYTES = 2048, 3
+SLOTS = LEAVES - HEAD
 HIDDEN = 12
-#: Words whose counts are sent to all tasks, or those of ``COVERED`` if more; the counts of the others are joined.
+#: Words whose counts are sent to all tasks; the counts of the others are joined.
 KNOWN_WORDS = 200_000
 WINDOW, LANES = 64, 512
 #: Documents that the common starting model is trained on, in one place.
@@ -44,32 +48,27 @@ STARTING_DOCUMENTS = 400
 #: The token at the end of every document; no word has this hash.
 END = np.uint64(0x0E0D0F0D0C000001)
 
-_MARK = np.isin(np.arange(256), [*b".,;:!?"])
-
 
 def tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and shape of each token, and the first token of each document."""
+    """Hash and slot (by the first bytes) of each token, and the first token of each document."""
     found = words(block)
-    wide = np.concatenate([[0], np.cumsum(block.data >= 128)])
-    shape = np.zeros(0, np.int64)
-    if len(found.hashes):
-        shape = _MARK[block.data[found.ends - 1]] + 2 * (wide[found.ends] > wide[found.starts]) + 4 * (found.ends - found.starts >= 8)
+    slot = (prefixes(block, found, START_BYTES) % np.uint64(SLOTS)).astype(np.int64) if len(found.hashes) else np.zeros(0, np.int64)
     at = found.bounds[1:]
-    return np.insert(found.hashes, at, END), np.insert(shape, at, 0), found.bounds + np.arange(block.rows + 1)
+    return np.insert(found.hashes, at, END), np.insert(slot, at, 0), found.bounds + np.arange(block.rows + 1)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, shape, count) over all tokens of ``docs``."""
+    """(word, slot, count) over all tokens of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [tokens(b)[:2] for b in blocks(batch.column(0))]
             if parts:
                 found, first, times = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_counts=True)
-                shape = np.concatenate([p[1] for p in parts])[first]
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(shape, pa.int32()), pa.array(times)], ["word", "shape", "count"])
+                slot = np.concatenate([p[1] for p in parts])[first]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(slot, pa.int32()), pa.array(times)], ["word", "slot", "count"])
 
-    return (docs.select("text").mapInArrow(count, "word bigint, shape int, count bigint")
-            .groupBy("word").agg(F.first("shape").alias("shape"), F.sum("count").alias("count")))
+    return (docs.select("text").mapInArrow(count, "word bigint, slot int, count bigint")
+            .groupBy("word").agg(F.first("slot").alias("slot"), F.sum("count").alias("count")))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -79,26 +78,18 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 class Recurrent:
-    """Parameters of the network; inputs are head words, then rare-word shapes, then the start."""
+    """Parameters of the network.  Inputs are leaves, then the start; ``branch<k>`` has the weights of each node of level k."""
 
-    NAMES = ("inputs", "carry", "classes", "class_bias", "members", "member_bias")
+    NAMES = ("inputs", "carry", *(f"{kind}{k}" for k in range(LEVELS) for kind in ("branch", "bias")))
 
-    def __init__(self, head_counts: np.ndarray, shape_counts: np.ndarray, seed: int = 3):
+    def __init__(self, leaf_counts: np.ndarray, seed: int = 3):
         rng = np.random.default_rng(seed)
         init = lambda *size: rng.normal(0, 0.1, size).astype(np.float32)
-        # about as many classes as words in each, which makes the two steps cheapest
-        self.width = max(1, math.ceil(len(head_counts) ** 0.5))
-        self.groups = max(1, math.ceil(len(head_counts) / self.width))
-        self.words = self.groups * self.width
-        head = np.zeros(self.words)
-        head[:len(head_counts)] = head_counts
-        head = head.reshape(self.groups, self.width)
-        self.inputs, self.carry = init(self.words + SHAPES + 1, 3 * HIDDEN), init(HIDDEN, 3 * HIDDEN)
-        self.classes, self.members = init(HIDDEN, self.groups + SHAPES), init(self.groups, HIDDEN, self.width)
-        self.class_bias = np.log(np.concatenate([head.sum(1), shape_counts]) + 0.1).astype(np.float32)
-        self.class_bias -= self.class_bias.max()
-        self.member_bias = np.where(head > 0, np.log(head + 1e-9), -30).astype(np.float32)
-        self.member_bias -= self.member_bias.max(1, keepdims=True)
+        self.inputs, self.carry = init(LEAVES + 1, 3 * HIDDEN), init(HIDDEN, 3 * HIDDEN)
+        for k in range(LEVELS):
+            below = leaf_counts.reshape(BRANCHES ** k, BRANCHES, -1).sum(2) + 0.1
+            setattr(self, f"branch{k}", init(BRANCHES ** k, HIDDEN, BRANCHES))
+            setattr(self, f"bias{k}", np.log(below / below.sum(1, keepdims=True)).astype(np.float32))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([getattr(self, n).ravel() for n in self.NAMES])
@@ -128,33 +119,32 @@ class Recurrent:
         return after, state, states, steps
 
     def losses(self, after: np.ndarray, wanted: np.ndarray, learn: bool = False):
-        """Natural log-probability of each wanted token's class and place in it, and the gradients."""
-        group = np.where(wanted < self.words, wanted // self.width, wanted - self.words + self.groups)
-        every = np.arange(len(wanted))
-        p = _softmax(after @ self.classes + self.class_bias)
-        out = np.log(p[every, group] + 1e-30)
-        back, slopes = None, {}
-        if learn:
-            p[every, group] -= 1
-            slopes = {"classes": after.T @ p, "class_bias": p.sum(0)}
-            back = p @ self.classes.T
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(self.groups + 1))
-        met = np.flatnonzero(np.diff(cuts))
-        members, biases = [], []
-        for c in met:
-            i = order[cuts[c]:cuts[c + 1]]
-            q = _softmax(after[i] @ self.members[c] + self.member_bias[c])
-            spot = wanted[i] % self.width
-            out[i] += np.log(q[np.arange(len(i)), spot] + 1e-30)
-            if learn:
-                q[np.arange(len(i)), spot] -= 1
-                members.append(after[i].T @ q)
-                biases.append(q.sum(0))
-                back[i] += q @ self.members[c].T
-        if members:
-            slopes["members"], slopes["member_bias"] = (met, np.stack(members)), (met, np.stack(biases))
-        return out, back, slopes
+        """Natural log-probability of each wanted leaf, and the gradients."""
+        order = np.argsort(wanted, kind="stable")       # leaves below one node are neighbours on every level
+        leaf, x, every = wanted[order], after[order], np.arange(len(wanted))
+        out, pull, slopes = np.zeros(len(leaf), np.float32), np.zeros_like(x), {}
+        for k in range(LEVELS):
+            weights, bias = getattr(self, f"branch{k}"), getattr(self, f"bias{k}")
+            node, way = leaf // BRANCHES ** (LEVELS - k), leaf // BRANCHES ** (LEVELS - 1 - k) % BRANCHES
+            cuts = np.flatnonzero(np.diff(node, prepend=-1))
+            met = node[cuts]
+            parts = [(n, slice(a, b)) for n, a, b in zip(met, cuts, [*cuts[1:], len(leaf)])]
+            p = bias[node]
+            for n, part in parts:
+                p[part] += x[part] @ weights[n]
+            p = _softmax(p)
+            out += np.log(p[every, way] + 1e-30)
+            if learn and len(met):
+                p[every, way] -= 1
+                for n, part in parts:
+                    pull[part] += p[part] @ weights[n].T
+                slopes[f"branch{k}"] = met, np.stack([x[part].T @ p[part] for _, part in parts])
+                slopes[f"bias{k}"] = met, np.add.reduceat(p, cuts)
+        back = np.empty_like(pull)
+        back[order] = pull
+        result = np.empty_like(out)
+        result[order] = out
+        return result, back, slopes
 
     def learn(self, given: np.ndarray, wanted: np.ndarray, fresh: np.ndarray, used: np.ndarray, state: np.ndarray, seen: dict, rate: float = 0.1) -> np.ndarray:
         """One truncated backpropagation step over a window; returns the state to carry on with."""
@@ -179,7 +169,7 @@ class Recurrent:
         ids, first = np.unique(given.ravel()[order], return_index=True)
         slopes["inputs"] = ids, np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
         for name, slope in slopes.items():
-            at, slope = slope if isinstance(slope, tuple) else (slice(None), slope)     # only the rows of words and classes met change
+            at, slope = slope if isinstance(slope, tuple) else (slice(None), slope)     # only the rows of leaves and nodes met change
             weights = getattr(self, name)
             slope = slope / np.float32(max(len(flat), 1))
             total = seen.setdefault(name, np.full_like(weights, 1e-5))
@@ -202,27 +192,33 @@ def lanes(lengths: np.ndarray, width: int = LANES) -> tuple[np.ndarray, np.ndarr
 class Model:
     """Counts of the most frequent words and the trained network."""
 
-    def __init__(self, known: np.ndarray, counts: np.ndarray, shapes: np.ndarray, totals: dict[int, tuple[int, int]], head: int):
-        """``known``: words by falling count; ``totals``: tokens and distinct words of each shape over the whole vocabulary; ``head``: words that the network predicts."""
+    def __init__(self, known: np.ndarray, counts: np.ndarray, slots: np.ndarray, totals: dict[int, tuple[int, int]]):
+        """``known``: words by falling count; ``totals``: tokens and distinct words of each slot over the whole vocabulary."""
         order = np.argsort(known)
         self.known, self.rank, self.counts = known[order], order, counts[order].astype(np.float64)
-        size, distinct = np.zeros(SHAPES), np.zeros(SHAPES)
+        size, distinct = np.zeros(SLOTS), np.zeros(SLOTS)
         for k, (a, b) in totals.items():
             size[k], distinct[k] = a, b
         self.train_tokens, self.distinct = int(size.sum()), int(distinct.sum())
-        size -= np.bincount(shapes[:head], counts[:head], SHAPES)
-        distinct -= np.bincount(shapes[:head], minlength=SHAPES)
-        self.rare_mass = size + 0.1 * (distinct + 1)
-        self.head, self.net = head, Recurrent(counts[:head], size)
-
-    def look_up(self, hashes: np.ndarray, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Output index of each token, and its count (-1: not among the known words)."""
+        size -= np.bincount(slots[:HEAD], counts[:HEAD], SLOTS)
+        distinct -= np.bincount(slots[:HEAD], minlength=SLOTS)
+        self.shared_mass = size + 0.1 * (distinct + 1)
+        head = np.zeros(HEAD)
+        head[:min(HEAD, len(counts))] = counts[:HEAD]
+        self.net = Recurrent(np.concatenate([head, size]))
+
+    def look_up(self, hashes: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leaf of each token, and its count (-1: not among the known words)."""
         if not len(self.known):
-            return self.net.words + shapes, np.full(len(hashes), -1.0)
+            return HEAD + slots, np.full(len(hashes), -1.0)
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         there = self.known[at] == hashes
-        head = there & (self.rank[at] < self.head)
-        return np.where(head, self.rank[at], self.net.words + shapes), np.where(there, self.counts[at], -1.0)
+        return np.where(there & (self.rank[at] < HEAD), self.rank[at], HEAD + slots), np.where(there, self.counts[at], -1.0)
+
+    def within_leaf(self, leaves: np.ndarray, counts: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """log10 share of each word in its leaf, less the count's part for words of unknown count (-1)."""
+        smooth = np.where(counts >= 0, np.log10(np.maximum(counts, 0) + 0.1), 0)
+        return np.where(leaves < HEAD, 0, smooth - np.log10(self.shared_mass[slots]))
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Inputs, wanted tokens, document starts, used cells and token positions of successive windows."""
@@ -249,7 +245,7 @@ class Model:
             state = self.net.learn(given, wanted, fresh, used, state, seen)
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """log10 probability of each token's class and, for frequent words, place in it."""
+        """log10 probability of each token's leaf."""
         out, state = np.zeros(len(ids)), None
         for given, wanted, fresh, used, cell in self.windows(ids, bounds):
             state = np.zeros((given.shape[1], HIDDEN), np.float32) if state is None else state[:given.shape[1]]
@@ -260,11 +256,11 @@ class Model:
 
 
 def _batches(batch: pa.RecordBatch, column: int, model: Model) -> tuple[np.ndarray, ...]:
-    """Output index, count, hash of all tokens of an Arrow batch, and the documents' bounds."""
+    """Leaf, count, hash and slot of all tokens of an Arrow batch, and the documents' bounds."""
     parts = [tokens(b) for b in blocks(batch.column(column))]
-    hashes, shapes = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+    hashes, slots = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
     lengths = np.concatenate([np.diff(p[2]) for p in parts])
-    return *model.look_up(hashes, shapes), hashes, shapes, np.concatenate([[0], np.cumsum(lengths)])
+    return *model.look_up(hashes, slots), hashes, slots, np.concatenate([[0], np.cumsum(lengths)])
 
 
 #: Documents handled together; more would only take more memory.
@@ -277,37 +273,20 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, TOGETHER)
 
 
-def frequent_words(counts: DataFrame) -> int:
-    """How many of the most frequent words make up ``COVERED`` of all tokens."""
-    # one row for each different count, not for each word
-    rows = sorted(counts.groupBy("count").agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True)
-    times, words = np.array([r["count"] for r in rows], np.int64), np.array([r["words"] for r in rows], np.int64)
-    left = math.ceil(COVERED * int((times * words).sum()))
-    head = 0
-    for time, number in zip(times.tolist(), words.tolist()):
-        taken = min(number, -(-left // time))
-        head, left = head + taken, left - taken * time
-        if left <= 0:
-            break
-    return head
-
-
 def train(docs: DataFrame, counts: DataFrame) -> Model:
-    """Fit a model to all of ``docs``; ``counts`` are their ``word_counts``."""
+    """Fit a model to all of ``docs`` (doc_id, text); ``counts`` are their ``word_counts``."""
     spark = docs.sparkSession
-    head = frequent_words(counts)
-    top = counts.orderBy(F.desc("count"), "word").limit(max(KNOWN_WORDS, head)).toArrow()
-    totals = {r["shape"]: (r["size"], r["words"]) for r in counts.groupBy("shape").agg(F.sum("count").alias("size"), F.count(F.lit(1)).alias("words")).collect()}
-    model = Model(*(top.column(c).to_numpy() for c in ("word", "count", "shape")), totals, head)
-    model.known = model.known.view(np.uint64)
-    order = np.argsort(model.known)
-    model.known, model.rank, model.counts = model.known[order], model.rank[order], model.counts[order]
-    start = docs.select("text").limit(STARTING_DOCUMENTS).toArrow().combine_chunks().to_batches()
+    top = counts.orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).toArrow()
+    # one row for each slot
+    totals = {r["slot"]: (r["size"], r["words"]) for r in counts.groupBy("slot").agg(F.sum("count").alias("size"), F.count(F.lit(1)).alias("words")).collect()}
+    model = Model(top.column("word").to_numpy().view(np.uint64), top.column("count").to_numpy(), top.column("slot").to_numpy(), totals)
+    first = F.broadcast(docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(STARTING_DOCUMENTS))
+    start = docs.select("doc_id", "text").join(first, "doc_id").orderBy("doc_id", "text").select("text").limit(STARTING_DOCUMENTS).toArrow().combine_chunks().to_batches()
     for _ in range(3):
         for batch in start:
             ids, _, _, _, bounds = _batches(batch, 0, model)
             model.train(ids, bounds, {})
-    shared = spark.sparkContext.broadcast(model)  # counts of the known words, and some 50 weights for each word of the network
+    shared = spark.sparkContext.broadcast(model)  # counts of KNOWN_WORDS words and a network of fixed size
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen, size = shared.value, {}, 0
@@ -346,11 +325,10 @@ def likelihoods(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in _slices(batches):
-            ids, count, hashes, shapes, bounds = _batches(batch, 1, own)
-            rare = ids >= own.net.words
+            ids, count, hashes, slots, bounds = _batches(batch, 1, own)
             known = count >= 0
             smooth = np.where(known, np.log10(np.maximum(count, 0) + 0.1), 0)
-            part = own.score(ids, bounds) + np.where(rare, smooth - np.log10(own.rare_mass[shapes]), 0)
+            part = own.score(ids, bounds) + own.within_leaf(ids, count, slots)
             sums = [np.add.reduceat(x.astype(np.float64), bounds[:-1]) for x in (known, smooth, part)]
             other = np.flatnonzero(~known)
             yield pa.RecordBatch.from_arrays([
