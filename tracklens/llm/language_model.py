@@ -102,21 +102,30 @@ class Recurrent:
             at += old.size
 
     def forward(self, given: np.ndarray, fresh: np.ndarray, state: np.ndarray):
-        """States after each step of a window (time, lanes); ``fresh`` marks a document's first token."""
-        x = self.inputs[given]
-        steps, states = [], np.empty((len(given) + 1, given.shape[1], HIDDEN), np.float32)
+        """States after each step of a window (time, lanes), the last one, those before each step, and gates, candidates and their pulls.
+
+        ``fresh`` marks a document's first token.
+        """
+        size = (len(given), given.shape[1])
+        gates = self.inputs[given]                      # becomes keep, reset and the new state's candidate
+        after, before, pulls = (np.empty((*size, HIDDEN), np.float32) for _ in range(3))
+        going = ~fresh[:, :, None]
         for t in range(len(given)):
-            state = np.where(fresh[t][:, None], np.float32(0), state)
-            states[t] = state
-            pull = state @ self.carry
-            gates = 1 / (1 + np.exp(-(x[t, :, :2 * HIDDEN] + pull[:, :2 * HIDDEN])))
-            keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(x[t, :, 2 * HIDDEN:] + reset * pull[:, 2 * HIDDEN:])
-            steps.append((keep, reset, new, pull[:, 2 * HIDDEN:]))
-            state = new + keep * (state - new)
-        states[-1] = state
-        after = np.stack([n + k * (s - n) for (k, _, n, _), s in zip(steps, states)])
-        return after, state, states, steps
+            state = np.multiply(state, going[t], out=before[t])
+            pull, gate = state @ self.carry, gates[t]
+            both, new = gate[:, :2 * HIDDEN], gate[:, 2 * HIDDEN:]
+            both += pull[:, :2 * HIDDEN]
+            np.exp(np.negative(both, out=both), out=both)
+            both += np.float32(1)
+            np.reciprocal(both, out=both)
+            pulls[t] = pull[:, 2 * HIDDEN:]
+            new += both[:, HIDDEN:] * pulls[t]
+            np.tanh(new, out=new)
+            step = np.subtract(state, new, out=after[t])
+            step *= both[:, :HIDDEN]
+            step += new
+            state = step
+        return after, after[-1].copy(), before, gates, pulls
 
     def losses(self, after: np.ndarray, wanted: np.ndarray, learn: bool = False):
         """Natural log-probability of each wanted leaf, and the gradients."""
@@ -148,23 +157,29 @@ class Recurrent:
 
     def learn(self, given: np.ndarray, wanted: np.ndarray, fresh: np.ndarray, used: np.ndarray, state: np.ndarray, seen: dict, rate: float = 0.1) -> np.ndarray:
         """One truncated backpropagation step over a window; returns the state to carry on with."""
-        after, last, states, steps = self.forward(given, fresh, state)
+        after, last, before, gates, pulls = self.forward(given, fresh, state)
         flat = np.flatnonzero(used.ravel())
         back = np.zeros((used.size, HIDDEN), np.float32)
         _, back[flat], slopes = self.losses(after.reshape(-1, HIDDEN)[flat], wanted.ravel()[flat], learn=True)
         back = back.reshape(after.shape)
-        into, carried = np.empty((*given.shape, 3 * HIDDEN), np.float32), np.zeros_like(states[0])
-        pulls = np.empty_like(into)
+        keep, reset, new = gates[..., :HIDDEN], gates[..., HIDDEN:2 * HIDDEN], gates[..., 2 * HIDDEN:]
+        # what a change of the state after a step means for that step's inputs: these factors times the change
+        into = np.empty_like(gates)
+        by_new = np.multiply(1 - keep, 1 - new * new, out=into[..., 2 * HIDDEN:])
+        np.multiply((before - new) * keep, 1 - keep, out=into[..., :HIDDEN])
+        np.multiply(by_new * pulls, reset * (1 - reset), out=into[..., HIDDEN:2 * HIDDEN])
+        going, carried = ~fresh[:, :, None], np.zeros_like(last)
+        through = np.empty_like(into)
         for t in range(len(given) - 1, -1, -1):
-            keep, reset, new, pull = steps[t]
-            d = back[t] + carried
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_keep = d * (states[t] - new) * keep * (1 - keep)
-            d_reset = d_new * pull * reset * (1 - reset)
-            into[t] = np.concatenate([d_keep, d_reset, d_new], 1)
-            pulls[t] = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-            carried = np.where(fresh[t][:, None], np.float32(0), d * keep + pulls[t] @ self.carry.T)
-        slopes["carry"] = states[:-1].reshape(-1, HIDDEN).T @ pulls.reshape(-1, 3 * HIDDEN)
+            d = back[t]
+            d += carried
+            into[t].reshape(-1, 3, HIDDEN)[...] *= d[:, None]
+            through[t, :, :2 * HIDDEN] = into[t, :, :2 * HIDDEN]
+            np.multiply(into[t, :, 2 * HIDDEN:], reset[t], out=through[t, :, 2 * HIDDEN:])
+            carried = through[t] @ self.carry.T
+            carried += d * keep[t]
+            carried *= going[t]
+        slopes["carry"] = before.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
         order = np.argsort(given.ravel(), kind="stable")
         ids, first = np.unique(given.ravel()[order], return_index=True)
         slopes["inputs"] = ids, np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
@@ -249,7 +264,7 @@ class Model:
         out, state = np.zeros(len(ids)), None
         for given, wanted, fresh, used, cell in self.windows(ids, bounds):
             state = np.zeros((given.shape[1], HIDDEN), np.float32) if state is None else state[:given.shape[1]]
-            after, state, _, _ = self.net.forward(given, fresh, state)
+            after, state, *_ = self.net.forward(given, fresh, state)
             flat = np.flatnonzero(used.ravel())
             out[cell.ravel()[flat]] = self.net.losses(after.reshape(-1, HIDDEN)[flat], wanted.ravel()[flat])[0]
         return out / np.log(10)
