@@ -46,3 +46,26 @@ def test_copies_nulls_and_ties(spark):
 def test_matches_brute_force(spark, coords, k):
     rows = [(i, tuple(float(x) for x in c)) for i, c in enumerate(coords)]
     assert _run(spark, rows, k) == _brute(rows, k)
+
+
+def test_many_parts_give_the_same_neighbours(spark, monkeypatch):
+    from tracklens.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "PART_ROWS", 40)
+    rnd = random.Random(9)
+    rows = [(i, (rnd.gauss(0, 1), rnd.gauss(0, 5), float(rnd.randrange(3)))) for i in range(500)]
+    rows += [(1000 + i, rows[i % 7][1]) for i in range(60)] + [(2000, (50.0, 50.0, 50.0))]
+    assert _run(spark, rows, 4) == _brute(rows, 4)
+
+
+def test_comparisons_per_vector_hardly_grow():
+    import numpy as np
+
+    from tracklens.operators.neighbors import reach, within
+
+    compared = []
+    for rows in (10_000, 100_000):
+        x = np.random.default_rng(2).normal(size=(rows, 5))
+        some = np.arange(0, rows, rows // 500)
+        compared.append(within(x[some], reach(x, np.ones(rows), 4)[some], x)[3] / len(some))
+    assert compared[1] < 1.5 * compared[0] and compared[1] < 20_000
