@@ -141,24 +141,32 @@ def _pivots(leading: DataFrame) -> DataFrame:
             .mapInArrow(runs, "pivot bigint, node bigint, shared bigint").groupBy("pivot", "node").agg(F.sum("shared").alias("shared")))
 
 
-def _sets(docs: DataFrame, met: HashFilter) -> DataFrame:
-    """(node, size, counts, shingles) of the distinct texts that ``met`` may hold."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {n: s for n, s in ((node(s), s) for _, s in shingle_sets(batch.column(0)) if len(s)) if met.maybe(np.array([n]))[0]}
-            yield pa.RecordBatch.from_arrays([
-                pa.array(list(found), pa.int64()), pa.array([len(s) for s in found.values()], pa.int64()), pa.array([point(s) for s in found.values()], pa.binary()),
-                pa.array([s.view(np.int64) for s in found.values()], pa.list_(pa.int64()))], ["node", "size", "counts", "shingles"])
-
-    return docs.select("text").mapInArrow(gather, "node bigint, size bigint, counts binary, shingles array<bigint>").dropDuplicates(["node"])
+def _verified(docs: DataFrame, pairs: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """(id, component) after linking the similar ones of ``pairs`` (a, b, turn) of nodes, on top of ``groups``.
 
+    Only the shingle sets of these nodes are gathered.  Pairs are compared in rounds by their
+    turn; those whose ends have come into one group by then are left out.
+    """
+    ends = saved(pairs.select("a").distinct().unionAll(pairs.select("b").distinct()).toDF("node").distinct(), "compared-texts")
+    wanted = HashFilter(ends, bits=24)
 
-def _verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes whose shingle sets are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    met = saved(sets.select("node", "shingles").join(ends, "node", "left_semi"), "shingle-sets")
-    both = (pairs.join(met.toDF("b", "sb"), "b").join(met.toDF("a", "sa"), "a").withColumn("shared", F.size(F.array_intersect("sa", "sb"))))
-    return both.where(100 * F.col("shared") >= PERCENT * (F.size("sa") + F.size("sb") - F.col("shared"))).select("a", "b")
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {n: s.view(np.int64) for n, s in ((node(s), s) for _, s in shingle_sets(batch.column(0))) if wanted.maybe(np.array([n]))[0]}
+            yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.list_(pa.int64()))], ["node", "shingles"])
+
+    sets = saved(docs.select("text").mapInArrow(gather, "node bigint, shingles array<bigint>").join(ends, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+    groups = docs.sparkSession.createDataFrame([], "id bigint, component bigint") if groups is None else groups
+    last = 1
+    while not pairs.isEmpty():
+        now = pairs.where(F.col("turn") <= last)
+        both = (now.join(sets.toDF("b", "sb"), "b").join(sets.toDF("a", "sa"), "a").withColumn("shared", F.size(F.array_intersect("sa", "sb"))))
+        links = both.where(100 * F.col("shared") >= PERCENT * (F.size("sa") + F.size("sb") - F.col("shared"))).select("a", "b")
+        groups = saved(components(groups.toDF("a", "b").unionByName(links)), "groups")  # groups found before are stars already
+        pairs = saved(pairs.where(F.col("turn") > last).join(groups.toDF("a", "own"), "a", "left").join(groups.toDF("b", "other"), "b", "left")
+                      .where(F.coalesce("own", "a") != F.coalesce("other", "b")).select("a", "b", "turn"), "pairs-left")
+        last += MORE_PIVOTS * last
+    return groups
 
 
 def _possible(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -178,12 +186,12 @@ def _possible(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return rows.mapInPandas(bound, "a bigint, b bigint")
 
 
-def box_search(held: pd.DataFrame, asked: pd.DataFrame) -> list[tuple[int, int]]:
-    """Links between texts of different groups, by their positions; as few as join all groups that have one.
+def box_search(held: pd.DataFrame, asked: pd.DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of pairs in different groups whose count vectors allow enough overlap, the ``most`` closest
+    for each text of ``asked``, and whether there are more for it.
 
     Both sides are packed into leaves of similar texts; a leaf's box has the largest count of
-    each coordinate and the smallest size.  Pairs that boxes and points allow are verified at
-    once, and linked groups count as one from then on.
+    each coordinate and the smallest size.
     """
     sides = []
     for frame in (held, asked):
@@ -191,36 +199,34 @@ def box_search(held: pd.DataFrame, asked: pd.DataFrame) -> list[tuple[int, int]]
         order = np.lexsort((size, frame["component"].to_numpy()))
         points = np.stack([coarser(np.frombuffer(c, np.uint16), GROUPS) for c in frame["counts"]])[order]
         cuts = np.arange(0, len(order), LEAF)
-        sides.append((order, points, size[order], cuts, np.maximum.reduceat(points, cuts), np.minimum.reduceat(size[order], cuts)))
-    (oa, pa_, na, cuts_a, box_a, least_a), (ob, pb, nb, cuts_b, box_b, least_b) = sides
-    _, group = np.unique(np.concatenate([held["component"].to_numpy()[oa], asked["component"].to_numpy()[ob]]), return_inverse=True)
-    ga, gb = group[:len(oa)], group[len(oa):]
-    counts, sets = [[f[c].to_numpy() for f in (held, asked)] for c in ("counts", "shingles")]
-    links = []
+        sides.append((order, points, size[order], frame["component"].to_numpy()[order], cuts, np.maximum.reduceat(points, cuts), np.minimum.reduceat(size[order], cuts)))
+    (oa, pa_, na, ca, cuts_a, box_a, least_a), (ob, pb, nb, cb, cuts_b, box_b, least_b) = sides
+    out_a, out_b = [], []
     for k, at in enumerate(cuts_a):
         allowed = np.minimum(box_a[k], box_b).sum(1, dtype=np.int64) >= OVERLAP * (least_a[k] + least_b)
         for other in cuts_b[allowed]:
             x, y = slice(at, at + LEAF), slice(other, other + LEAF)
-            differ = ga[x][:, None] != gb[y][None]
-            if not differ.any():
-                continue
-            overlap = np.minimum(pa_[x][:, None], pb[y][None]).sum(2, dtype=np.int64)
-            for i, j in zip(*np.nonzero(differ & (overlap >= OVERLAP * (na[x][:, None] + nb[y][None])))):
-                i, j = at + i, other + j
-                both = int(na[i] + nb[j])
-                if ga[i] == gb[j] or overlap_bound(counts[0][oa[i]], counts[1][ob[j]]) < OVERLAP * both:
-                    continue
-                shared = len(np.intersect1d(sets[0][oa[i]], sets[1][ob[j]], assume_unique=True))
-                if 100 * shared >= PERCENT * (both - shared):
-                    links.append((oa[i], ob[j]))
-                    old, new = gb[j], ga[i]
-                    ga[ga == old] = new
-                    gb[gb == old] = new
-    return links
-
-
-def _between_groups(under: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that join different groups under one pivot; ``under``: pivot, node, component."""
+            differ = ca[x][:, None] != cb[y][None]
+            if differ.any():
+                overlap = np.minimum(pa_[x][:, None], pb[y][None]).sum(2, dtype=np.int64)
+                i, j = np.nonzero(differ & (overlap >= OVERLAP * (na[x][:, None] + nb[y][None])))
+                out_a.append(oa[at + i])
+                out_b.append(ob[other + j])
+    none = np.zeros(0, int)
+    i, j = np.concatenate([none, *out_a]), np.concatenate([none, *out_b])
+    # single points are compared once more, at their full resolution
+    fine_a, fine_b, size_a, size_b = (f[c].to_numpy() for c in ("counts", "size") for f in (held, asked))
+    share = np.array([overlap_bound(fine_a[x], fine_b[y]) for x, y in zip(i, j)], np.int64) / (size_a[i] + size_b[j])
+    order = np.lexsort((i, -share, j))
+    order = order[share[order] >= OVERLAP]
+    i, j = i[order], j[order]
+    place = np.arange(len(j)) - np.searchsorted(j, j)
+    kept = place < most
+    return i[kept], j[kept], (np.bincount(j, minlength=len(asked)) > most)[j[kept]]
+
+
+def _between_groups(under: DataFrame, points: DataFrame, most: int) -> DataFrame:
+    """Candidate pairs (a, b, more) in different groups under one pivot; ``under``: pivot, node, component."""
     own = under.where("node = pivot").select("pivot", F.col("component").alias("main"))
     texts = under.join(own, "pivot")
     outside = (F.col("component") != F.col("main")).cast("int")
@@ -236,12 +242,14 @@ def _between_groups(under: DataFrame, sets: DataFrame) -> DataFrame:
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         sides = [frame[~frame["asked"]], frame[frame["asked"]]]
         if not len(sides[0]) or not len(sides[1]):
-            return pd.DataFrame({"a": [], "b": []})
-        links = box_search(*sides)
-        return pd.DataFrame({"a": [sides[0]["node"].iat[i] for i, _ in links], "b": [sides[1]["node"].iat[j] for _, j in links]})
+            return pd.DataFrame({"a": [], "b": [], "more": []})
+        i, j, more = box_search(*sides, most)
+        a, b = sides[0]["node"].to_numpy()[i], sides[1]["node"].to_numpy()[j]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "more": more})
 
-    return (rows.select("pivot", "block", "ask", "asked", "node", "component").join(sets, "node")
-            .groupBy("pivot", "block", "ask").applyInPandas(search, "a bigint, b bigint").distinct())
+    return (rows.select("pivot", "block", "ask", "asked", "node", "component").join(points, "node")
+            .groupBy("pivot", "block", "ask").applyInPandas(search, "a bigint, b bigint, more boolean")
+            .groupBy("a", "b").agg(F.max("more").alias("more")))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -250,40 +258,43 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     One row of each group is its representative (with every row that repeats it).
     """
     pivots = saved(_pivots(_leading(docs)), "pivots")
-    sets = saved(_sets(docs, HashFilter(pivots.select(F.explode(F.array("pivot", "node")).alias("node")), bits=24)), "distinct-texts")
-    points = sets.drop("shingles")
+    met = HashFilter(pivots.select(F.explode(F.array("pivot", "node")).alias("node")), bits=24)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(node(s), len(s)) for _, s in shingle_sets(batch.column(2))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([n for n, _ in found], pa.int64()), pa.array([n for _, n in found], pa.int64())],
-                                             ["doc_id", "text_hash", "node", "size"])
+            nodes, sizes, counts = [], [], []
+            for _, s in shingle_sets(batch.column(2)):
+                nodes.append(node(s))
+                sizes.append(len(s))
+                near = len(s) > 0 and met.maybe(np.array(nodes[-1:]))[0]
+                counts.append(point(s) if near else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
+                                             ["doc_id", "text_hash", "node", "size", "counts"])
 
     texts = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-                  .mapInArrow(describe, "doc_id bigint, text_hash bigint, node bigint, size bigint"), "documents-by-text")
-
-    best_first = Window.partitionBy("node").orderBy(F.desc("shared"), "pivot")
-    left = saved(pivots.select("pivot", "node", F.row_number().over(best_first).alias("turn")), "pivots-in-turn")
-    groups, last = docs.sparkSession.createDataFrame([], "id bigint, component bigint"), 1
-    while not left.isEmpty():
-        now = left.where(F.col("turn") <= last).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-        links = _verified(sets, saved(_possible(now, points), "pivot-pairs"))
-        groups = saved(components(groups.toDF("a", "b").unionByName(links)), "groups")  # groups found before are stars already
-        # a pivot in the text's own group needs no comparison
-        left = saved(left.where(F.col("turn") > last).join(groups.toDF("node", "own"), "node", "left").join(groups.toDF("pivot", "other"), "pivot", "left")
-                     .where(F.coalesce("own", "node") != F.coalesce("other", "pivot")).select("pivot", "node", "turn"), "pivots-in-turn")
-        last += MORE_PIVOTS * last
+                  .mapInArrow(describe, "doc_id bigint, text_hash bigint, node bigint, size bigint, counts binary"), "count-vectors")
+    points = texts.where("counts IS NOT NULL").select("node", "size", "counts").dropDuplicates(["node"])
+
+    close = saved(_possible(pivots.select(F.col("pivot").alias("a"), F.col("node").alias("b")), points), "pivot-pairs")
+    best_first = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
+    groups = _verified(docs, saved(close.join(pivots.toDF("a", "b", "shared"), ["a", "b"]).select("a", "b", F.row_number().over(best_first).alias("turn")), "pivots-in-turn"))
 
     members = pivots.select("pivot", "node").unionByName(pivots.select("pivot", F.col("pivot").alias("node")).distinct())
     # a pivot with a single text was compared completely
-    several = pivots.groupBy("pivot").count().where("count > 1").select("pivot")
-    under = (members.join(several, "pivot").join(groups.withColumnRenamed("id", "node"), "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
-    mixed = under.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("pivot")
-    more = saved(_between_groups(under.join(mixed, "pivot"), sets), "box-links")
-    final = components(groups.toDF("a", "b").unionByName(more))  # groups found before are stars already
-
-    ids = texts.join(final.withColumnRenamed("id", "node"), "node", "left").select("doc_id", "text_hash", "size", F.coalesce("component", "node").alias("group"))
+    several = saved(members.join(pivots.groupBy("pivot").count().where("count > 1").select("pivot"), "pivot"), "shared-pivots")
+    most = 1
+    while True:
+        under = several.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed = under.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("pivot")
+        found = saved(_between_groups(under.join(mixed, "pivot"), points, most), "box-pairs")
+        if found.isEmpty():
+            break
+        groups = _verified(docs, found.select("a", "b", F.lit(1).alias("turn")), groups)
+        if found.where("more").isEmpty():
+            break
+        most *= MORE_PIVOTS
+
+    ids = texts.join(groups.withColumnRenamed("id", "node"), "node", "left").select("doc_id", "text_hash", "size", F.coalesce("component", "node").alias("group"))
     least = ids.where("size > 0 AND doc_id IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("least"))
     grouped = F.col("size") > 0
     return ids.join(least, "group", "left").select(
