@@ -276,3 +276,25 @@ def test_empty_tables(spark):
                embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")),
                decontamination.contaminated(docs, spark.createDataFrame([], "item_id long, text string"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_near_copies_link_across_cells(spark, monkeypatch):
+    """Copies that drift away from one text, compared in many small cells, link as all pairs do."""
+    monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(5)
+    base, rows = [f"w{i}" for i in range(80)], []
+    for i in range(150):
+        copy = list(base)
+        for at in rng.integers(0, 80, rng.integers(1, 5)):
+            copy[at] = f"new{i}-{at}"
+        rows.append((i, " ".join(copy)))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(76)} for _, t in rows]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(rows)
+    got = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))

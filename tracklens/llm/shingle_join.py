@@ -10,8 +10,10 @@ quarter of a text's shingles must contain one of any similar text's first quarte
 text is routed by these leading shingles, and the texts that share one meet under the
 smallest of them, the pivot.  Every text is first compared with one pivot, that of most of its
 leading shingles, and linked groups are formed; large groups of copies thus cost one
-comparison per copy.  Only pivots that are still in another group are compared next.  Where
-texts under a pivot then belong to different groups, the R-tree searches for links between them.
+comparison per copy.  Where texts under a pivot then belong to different groups, the R-tree
+searches for links between them, first to find the few texts whose shingles are needed, then
+to verify them.  A task joins groups as it finds links, skips what is joined already, and
+returns only the links that joined two groups.
 
 Defined results: equal sets are one node, however many documents have them; a text with
 fewer words than a shingle is one shingle; one without words has an empty set and links
@@ -41,7 +43,7 @@ PERCENT = 75
 OVERLAP = PERCENT / (100 + PERCENT) - 1e-9
 #: Coordinates of a point.
 GROUPS = 128
-#: Points in a leaf box; texts and outsiders that one task compares at a time.
+#: Points in a leaf box; texts, and texts of other groups than their pivot's, that are compared at a time.
 LEAF, BLOCK_ROWS = 32, 4_000
 #: Common shingles to put last in the order; any set gives right results.
 COMMON = 100_000
@@ -138,17 +140,22 @@ def _pivots(leading: DataFrame) -> DataFrame:
             .mapInArrow(runs, "pivot bigint, node bigint, shared bigint").groupBy("pivot", "node").agg(F.sum("shared").alias("shared")))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes whose shingle sets are similar enough; only their sets are gathered."""
-    wanted = HashFilter(pairs.select(F.explode(F.array("a", "b")).alias("node")), bits=24)
+def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles) of the given ``nodes`` (one column, may repeat); other texts are not shuffled."""
+    wanted = HashFilter(nodes, bits=24)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {n: s.view(np.int64) for n, s in ((node(s), s) for _, s in shingle_sets(batch.column(0))) if wanted.maybe(np.array([n]))[0]}
             yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.list_(pa.int64()))], ["node", "shingles"])
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = saved(docs.select("text").mapInArrow(gather, "node bigint, shingles array<bigint>").join(ends, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+    found = docs.select("text").mapInArrow(gather, "node bigint, shingles array<bigint>")
+    return saved(found.join(nodes.distinct(), "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+
+
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of nodes whose shingle sets are similar enough; only their sets are gathered."""
+    sets = _shingles_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     both = pairs.join(right, "b").join(left, "a").withColumn("shared", F.size(F.array_intersect("sa", "sb")))
@@ -172,64 +179,87 @@ def _possible(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return rows.mapInPandas(bound, "a bigint, b bigint")
 
 
-def box_search(held: pd.DataFrame, asked: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of pairs in different groups whose count vectors allow enough overlap.
+def box_search(texts: pd.DataFrame, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of pairs in different groups whose count vectors allow enough overlap, leaf by leaf.
 
-    Both sides are packed into leaves of similar texts; a leaf's box has the largest count of
-    each coordinate and the smallest size.
+    ``texts`` has cells (pivot, block, ask) of texts to compare with the ``asked`` ones among them
+    or, without any, with those ``outside`` the pivot's group.  Both sides are packed into leaves
+    of similar size; a leaf's box has the largest count of each coordinate and the smallest
+    size.  The caller may join groups in ``group`` between two steps.
     """
-    sides = []
-    for frame in (held, asked):
-        size = frame["size"].to_numpy()
-        order = np.lexsort((size, frame["component"].to_numpy()))
-        points = np.stack([coarser(np.frombuffer(c, np.uint16), GROUPS) for c in frame["counts"]])[order]
-        cuts = np.arange(0, len(order), LEAF)
-        sides.append((order, points, size[order], frame["component"].to_numpy()[order], cuts, np.maximum.reduceat(points, cuts), np.minimum.reduceat(size[order], cuts)))
-    (oa, pa_, na, ca, cuts_a, box_a, least_a), (ob, pb, nb, cb, cuts_b, box_b, least_b) = sides
-    out_a, out_b = [], []
-    for k, at in enumerate(cuts_a):
-        allowed = np.minimum(box_a[k], box_b).sum(1, dtype=np.int64) >= OVERLAP * (least_a[k] + least_b)
-        for other in cuts_b[allowed]:
-            x, y = slice(at, at + LEAF), slice(other, other + LEAF)
-            differ = ca[x][:, None] != cb[y][None]
-            if differ.any():
-                overlap = np.minimum(pa_[x][:, None], pb[y][None]).sum(2, dtype=np.int64)
-                i, j = np.nonzero(differ & (overlap >= OVERLAP * (na[x][:, None] + nb[y][None])))
-                out_a.append(oa[at + i])
-                out_b.append(ob[other + j])
-    none = np.zeros(0, int)
-    i, j = np.concatenate([none, *out_a]), np.concatenate([none, *out_b])
-    # single points are compared once more, at their full resolution
-    fine_a, fine_b, size_a, size_b = (f[c].to_numpy() for c in ("counts", "size") for f in (held, asked))
-    most = np.array([overlap_bound(fine_a[x], fine_b[y]) for x, y in zip(i, j)], np.int64)
-    good = most >= OVERLAP * (size_a[i] + size_b[j])
-    return i[good], j[good]
-
-
-def _between_groups(under: DataFrame, points: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) in different groups under one pivot; ``under``: pivot, node, component."""
+    counts, size, node_id = (texts[c].to_numpy() for c in ("counts", "size", "node"))
+    asked, outside = texts["asked"].to_numpy(bool), texts["outside"].to_numpy(bool)
+    points = np.stack([coarser(np.frombuffer(c, np.uint16), GROUPS) for c in counts]).astype(np.int32)
+    fine = np.array([len(c) for c in counts]) > 2 * GROUPS
+    for cell in texts.groupby(["pivot", "block", "ask"], sort=False).indices.values():
+        cell = cell[np.argsort(size[cell], kind="stable")]
+        among = asked[cell]
+        sides = (cell[~among], cell[among]) if among.any() else (cell, cell[outside[cell]])
+        if not len(sides[0]) or not len(sides[1]):
+            continue
+        cuts = [np.arange(0, len(side), LEAF) for side in sides]
+        held, others = (np.split(side, cut[1:]) for side, cut in zip(sides, cuts))
+        box, other_box = (np.maximum.reduceat(points[side], cut) for side, cut in zip(sides, cuts))
+        least, other_least = (size[side[cut]] for side, cut in zip(sides, cuts))
+        for k, x in enumerate(held):
+            for other in np.flatnonzero(np.minimum(box[k], other_box).sum(1) >= OVERLAP * (least[k] + other_least)):
+                y = others[other]
+                # two texts outside the pivot's group meet twice; once is enough
+                apart = (group[x][:, None] != group[y]) & (~outside[x][:, None] | (node_id[x][:, None] < node_id[y]))
+                if apart.any():
+                    i, j = np.nonzero(apart & (np.minimum(points[x][:, None], points[y]).sum(2) >= OVERLAP * (size[x][:, None] + size[y])))
+                    i, j = x[i], y[j]
+                    # long texts are compared once more, at their full resolution
+                    good = [not (fine[a] and fine[b]) or overlap_bound(counts[a], counts[b]) >= OVERLAP * (size[a] + size[b]) for a, b in zip(i, j)]
+                    yield i[good], j[good]
+
+
+def joining_links(texts: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) that join the groups of ``texts``, whose ``shingles`` are given, as far as links allow."""
+    group, size, node_id = texts["component"].to_numpy(copy=True), texts["size"].to_numpy(), texts["node"].to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    number = np.unique(np.concatenate(texts["shingles"].to_list()), return_inverse=True)[1]
+    own = [number[a:b] for a, b in zip(bounds, bounds[1:])]
+    marked, links = np.zeros(len(number), bool), []
+    for held, asked in box_search(texts, group):
+        for y in np.unique(asked):
+            x = held[asked == y]
+            x = x[group[x] != group[y]]
+            marked[own[y]] = True
+            shared = np.array([np.count_nonzero(marked[own[k]]) for k in x], np.int64)
+            marked[own[y]] = False
+            for k in x[100 * shared >= PERCENT * (size[x] + size[y] - shared)]:
+                if group[k] != group[y]:
+                    links.append((node_id[k], node_id[y]))
+                    group[group == group[k]] = group[y]
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+
+def _between_groups(docs: DataFrame, under: DataFrame, points: DataFrame) -> DataFrame:
+    """Links (a, b) that join different groups under one pivot; ``under``: pivot, node, component."""
     own = under.where("node = pivot").select("pivot", F.col("component").alias("main"))
-    texts = under.join(own, "pivot")
-    outside = (F.col("component") != F.col("main")).cast("int")
-    counts = (texts.groupBy("pivot").agg(F.sum(outside).alias("outsiders"), F.count(F.lit(1)).alias("texts")).where("outsiders > 0")
+    texts = under.join(own, "pivot").withColumn("outside", F.col("component") != F.col("main"))
+    counts = (texts.groupBy("pivot").agg(F.count_if("outside").alias("outsiders"), F.count(F.lit(1)).alias("texts")).where("outsiders > 0")
               .select("pivot", F.ceil(F.col("texts") / BLOCK_ROWS).cast("int").alias("blocks"), F.ceil(F.col("outsiders") / BLOCK_ROWS).cast("int").alias("asks")))
-    texts = saved(texts.join(counts, "pivot"), "divided-pivots")
+    texts = saved(texts.join(counts, "pivot").drop("main"), "divided-pivots")
     part = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
     held = texts.withColumn("block", part("blocks")).withColumn("ask", F.explode(F.sequence(F.lit(0), F.col("asks") - 1)))
-    asked = (texts.where("component != main").withColumn("ask", part("asks"))
+    # a small pivot is one cell, which has every text once
+    asked = (texts.where("outside AND blocks > 1").withColumn("ask", part("asks"))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     rows = held.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
+    tasks = texts.count() // BLOCK_ROWS + 1
+    cells = (rows.withColumn("task", F.pmod(F.xxhash64("pivot", "block", "ask"), F.lit(tasks)))
+             .select("task", "pivot", "block", "ask", "asked", "outside", "node", "component").join(points, "node"))
 
-    def search(frame: pd.DataFrame) -> pd.DataFrame:
-        sides = [frame[~frame["asked"]], frame[frame["asked"]]]
-        if not len(sides[0]) or not len(sides[1]):
-            return pd.DataFrame({"a": [], "b": []})
-        i, j = box_search(*sides)
-        a, b = sides[0]["node"].to_numpy()[i], sides[1]["node"].to_numpy()[j]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    def near(texts: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros(len(texts), bool)
+        for x, y in box_search(texts, texts["component"].to_numpy()):
+            found[x] = found[y] = True
+        return texts[found]
 
-    return (rows.select("pivot", "block", "ask", "asked", "node", "component").join(points, "node")
-            .groupBy("pivot", "block", "ask").applyInPandas(search, "a bigint, b bigint").distinct())
+    possible = saved(cells.groupBy("task").applyInPandas(near, cells.schema), "near-texts")
+    return possible.join(_shingles_of(docs, possible.select("node")), "node").groupBy("task").applyInPandas(joining_links, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -255,25 +285,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                   .mapInArrow(describe, "doc_id bigint, text_hash bigint, node bigint, size bigint, counts binary"), "count-vectors")
     points = texts.where("counts IS NOT NULL").select("node", "size", "counts").dropDuplicates(["node"])
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        return saved(_verified(docs, saved(_possible(pairs, points), "pivot-pairs")), "pivot-links")
-
     first = pivots.groupBy("node").agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("pivot"))
-    links = compared(first.select(F.col("pivot").alias("a"), F.col("node").alias("b")))
-    groups = saved(components(links), "first-groups")
-    # pivots in the text's own group need no comparison; the first one was compared already
-    apart = (pivots.select("pivot", "node").join(first.withColumnRenamed("pivot", "compared"), "node")
-             .join(groups.toDF("node", "own"), "node", "left").join(groups.toDF("pivot", "other"), "pivot", "left")
-             .where((F.col("pivot") != F.col("compared")) & (F.coalesce("own", "node") != F.coalesce("other", "pivot"))))
-    groups = components(groups.toDF("a", "b").unionByName(compared(apart.select(F.col("pivot").alias("a"), F.col("node").alias("b")))))
+    pairs = saved(_possible(first.select(F.col("pivot").alias("a"), F.col("node").alias("b")), points), "pivot-pairs")
+    groups = saved(components(_verified(docs, pairs)), "first-groups")
 
     members = pivots.select("pivot", "node").unionByName(pivots.select("pivot", F.col("pivot").alias("node")).distinct())
-    # a pivot with a single text was compared completely
-    several = pivots.groupBy("pivot").count().where("count > 1").select("pivot")
-    under = (members.join(several, "pivot").join(groups.withColumnRenamed("id", "node"), "node", "left")
+    under = (members.join(groups.withColumnRenamed("id", "node"), "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
-    mixed = under.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("pivot")
-    more = _verified(docs, saved(_between_groups(under.join(mixed, "pivot"), points), "box-pairs"))
+    more = _between_groups(docs, under, points)
     final = components(groups.toDF("a", "b").unionByName(more))  # groups found before are stars already
 
     ids = texts.join(final.withColumnRenamed("id", "node"), "node", "left").select("doc_id", "text_hash", "size", F.coalesce("component", "node").alias("group"))
