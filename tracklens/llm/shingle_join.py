@@ -99,27 +99,30 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(top.column(0).to_numpy().view(np.uint64))
 
 
-def _leading(docs: DataFrame) -> DataFrame:
-    """(shingle, node): the leading shingles of each text."""
+def _described(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, node, size, counts and leading shingles of every text, in one pass over the texts."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))  # at most COMMON numbers
 
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, nodes, last = [], [], np.zeros(0, np.uint64)
-            for _, s in shingle_sets(batch.column(0)):
+            nodes, sizes, counts, leading = [], [], [], []
+            for _, s in shingle_sets(batch.column(2)):
                 keep = len(s) - -(-PERCENT * len(s) // 100) + 1 if len(s) else 0
+                nodes.append(node(s))
+                sizes.append(len(s))
+                counts.append(point(s) if keep else None)
                 if len(common.value) and keep:
                     at = np.minimum(np.searchsorted(common.value, s), len(common.value) - 1)
                     often = common.value[at] == s
-                    s_ordered = np.concatenate([s[~often], s[often]])
-                else:
-                    s_ordered = s
-                keys.append(s_ordered[:keep])
-                nodes.append(np.full(keep, node(s), np.int64))
-            if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["shingle", "node"])
+                    s = np.concatenate([s[~often], s[often]])
+                leading.append(s[:keep].view(np.int64))
+            ends = np.cumsum([0, *map(len, leading)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *leading])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                                              pa.array(counts, pa.binary()), lists], ["doc_id", "text_hash", "node", "size", "counts", "leading"])
 
-    return docs.select("text").mapInArrow(lead, "shingle bigint, node bigint")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        describe, "doc_id bigint, text_hash bigint, node bigint, size bigint, counts binary, leading array<bigint>")
 
 
 def _pivots(leading: DataFrame) -> DataFrame:
@@ -140,22 +143,24 @@ def _pivots(leading: DataFrame) -> DataFrame:
             .mapInArrow(runs, "pivot bigint, node bigint, shared bigint").groupBy("pivot", "node").agg(F.sum("shared").alias("shared")))
 
 
-def _shingles_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the given ``nodes`` (one column, may repeat); other texts are not shuffled."""
-    wanted = HashFilter(nodes, bits=24)
+def _shingles_of(docs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles) of the given ``nodes`` (one column, may repeat); other texts are neither split nor shuffled."""
+    one_text = texts.select("node", "text_hash").join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
+    wanted = HashFilter(one_text.select("text_hash"), bits=24)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {n: s.view(np.int64) for n, s in ((node(s), s) for _, s in shingle_sets(batch.column(0))) if wanted.maybe(np.array([n]))[0]}
+            some = batch.filter(pa.array(wanted.maybe(batch.column(0).to_numpy())))
+            sets = {node(s): s.view(np.int64) for _, s in shingle_sets(some.column(1))}
             yield pa.RecordBatch.from_arrays([pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.list_(pa.int64()))], ["node", "shingles"])
 
-    found = docs.select("text").mapInArrow(gather, "node bigint, shingles array<bigint>")
+    found = docs.select(F.xxhash64("text"), "text").mapInArrow(gather, "node bigint, shingles array<bigint>")
     return saved(found.join(nodes.distinct(), "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose shingle sets are similar enough; only their sets are gathered."""
-    sets = _shingles_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    sets = _shingles_of(docs, texts, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     both = pairs.join(right, "b").join(left, "a").withColumn("shared", F.size(F.array_intersect("sa", "sb")))
@@ -235,7 +240,7 @@ def joining_links(texts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
-def _between_groups(docs: DataFrame, under: DataFrame, points: DataFrame) -> DataFrame:
+def _between_groups(docs: DataFrame, described: DataFrame, under: DataFrame, points: DataFrame) -> DataFrame:
     """Links (a, b) that join different groups under one pivot; ``under``: pivot, node, component."""
     own = under.where("node = pivot").select("pivot", F.col("component").alias("main"))
     texts = under.join(own, "pivot").withColumn("outside", F.col("component") != F.col("main"))
@@ -259,7 +264,7 @@ def _between_groups(docs: DataFrame, under: DataFrame, points: DataFrame) -> Dat
         return texts[found]
 
     possible = saved(cells.groupBy("task").applyInPandas(near, cells.schema), "near-texts")
-    return possible.join(_shingles_of(docs, possible.select("node")), "node").groupBy("task").applyInPandas(joining_links, "a bigint, b bigint")
+    return possible.join(_shingles_of(docs, described, possible.select("node")), "node").groupBy("task").applyInPandas(joining_links, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -267,32 +272,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     One row of each group is its representative (with every row that repeats it).
     """
-    pivots = saved(_pivots(_leading(docs)), "pivots")
-    met = HashFilter(pivots.select(F.explode(F.array("pivot", "node")).alias("node")), bits=24)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, sizes, counts = [], [], []
-            for _, s in shingle_sets(batch.column(2)):
-                nodes.append(node(s))
-                sizes.append(len(s))
-                near = len(s) > 0 and met.maybe(np.array(nodes[-1:]))[0]
-                counts.append(point(s) if near else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.binary())],
-                                             ["doc_id", "text_hash", "node", "size", "counts"])
-
-    texts = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-                  .mapInArrow(describe, "doc_id bigint, text_hash bigint, node bigint, size bigint, counts binary"), "count-vectors")
-    points = texts.where("counts IS NOT NULL").select("node", "size", "counts").dropDuplicates(["node"])
+    texts = saved(_described(docs), "described-texts")
+    points = texts.where("size > 0").select("node", "size", "counts").dropDuplicates(["node"])
+    pivots = saved(_pivots(texts.select(F.explode("leading").alias("shingle"), "node")), "pivots")
 
     first = pivots.groupBy("node").agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("pivot"))
     pairs = saved(_possible(first.select(F.col("pivot").alias("a"), F.col("node").alias("b")), points), "pivot-pairs")
-    groups = saved(components(_verified(docs, pairs)), "first-groups")
+    groups = saved(components(_verified(docs, texts, pairs)), "first-groups")
 
     members = pivots.select("pivot", "node").unionByName(pivots.select("pivot", F.col("pivot").alias("node")).distinct())
     under = (members.join(groups.withColumnRenamed("id", "node"), "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
-    more = _between_groups(docs, under, points)
+    more = _between_groups(docs, texts, under, points)
     final = components(groups.toDF("a", "b").unionByName(more))  # groups found before are stars already
 
     ids = texts.join(final.withColumnRenamed("id", "node"), "node", "left").select("doc_id", "text_hash", "size", F.coalesce("component", "node").alias("group"))
