@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklens.functions.columns import MILLIS_PER_DAY, day_start_millis, utc_day
-from tracklens.operators import skew
+from tracklens.operators import leaderboards, skew
 from tracklens.operators.joins import sorted_multiset
 from tracklens.operators.ranking import group_ranks
 from tracklens.plans.common import app_log, device_rows
 from tracklens.plans.duck import GOOD_DEVICE
+from tracklens.session import work_path
 from tracklens.sources.tables import read_table
 
 
@@ -176,6 +177,26 @@ def leaderboard_rank_range(spark: SparkSession, base: str, board: str = "search"
     return ranked.where(F.col("rank") >= start)
 
 
+def leaderboard_page(spark: SparkSession, base: str, start: int = 100, stop: int = 199) -> DataFrame:
+    """One page of every event board, by default its second hundred: ``event_id, rank, device_id, events``.
+
+    Ranks are zero-based, by number of events descending, ties by device_id descending.  A
+    histogram of the scores finds those on the page, and only their devices are sorted.
+    """
+    path = work_path(spark, "board-scores")
+    _board_scores(spark, base).write.parquet(path)
+    scores = spark.read.parquet(path)
+    histogram = leaderboards.score_histogram(scores, ["event_id"], "events")
+    return leaderboards.rank_range(scores, histogram, ["event_id"], "device_id", "events", start, stop)
+
+
+def leaderboard_tiers(spark: SparkSession, base: str) -> DataFrame:
+    """What it takes to be among the most active 1, 10, 25 and 50 percent of each event's devices:
+    ``event_id, percent, place, events`` (the last place of the tier and its number of events)."""
+    histogram = leaderboards.score_histogram(_board_scores(spark, base), ["event_id"], "events")
+    return leaderboards.tier_thresholds(histogram, ["event_id"], "events", [1, 10, 25, 50])
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 _DEV = f"{GOOD_DEVICE} AND ts IS NOT NULL"
@@ -257,3 +278,15 @@ WITH s AS (SELECT device_id, COUNT(*) AS events FROM
 r AS (SELECT row_number() OVER (ORDER BY events DESC, device_id DESC) - 1 AS rank, device_id, events FROM s)
 SELECT rank, device_id, events FROM r WHERE rank BETWEEN 0 AND 9
 """
+
+LEADERBOARD_PAGE_SQL = f"""
+WITH r AS ({EVENT_LEADERBOARD_RANK_SQL})
+SELECT event_id, rank, device_id, events FROM r WHERE rank BETWEEN 100 AND 199
+"""
+
+LEADERBOARD_TIERS_SQL = f"""
+WITH r AS ({EVENT_LEADERBOARD_RANK_SQL}),
+t AS (SELECT event_id, percent, (COUNT(*) * percent + 99) // 100 AS place
+      FROM r CROSS JOIN (VALUES (1), (10), (25), (50)) p(percent) GROUP BY 1, 2)
+SELECT t.event_id, t.percent, t.place, r.events FROM t JOIN r ON r.event_id = t.event_id AND r.rank = t.place - 1
+"""
