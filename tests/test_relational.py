@@ -1,12 +1,15 @@
 """Join helpers, partitioned catalog tables, range exports and reproducible samples."""
 
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tracklens.operators.joins import cogroup, full_join_flags, left_lookup
+from tracklens.plans import similarity_jobs
 from tracklens.session import unique_name, work_path
-from tracklens.sources import catalog
+from tracklens.sources import catalog, files
+from tracklens.sources.tables import SCHEMAS
 
 
 def test_left_lookup_fills_misses(spark):
@@ -76,3 +79,18 @@ def test_sample_is_reproducible_and_within_bounds(spark, medium):
     assert a == b and a != c
     assert abs(len(a) - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
     assert len({r[0] for r in a}) == len(a)
+
+
+def test_pairs_of_one_small_file_are_dealt_to_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similarity_jobs, "PAIRS_PER_TASK", 500)
+    rows = [(i, f"n{i}", float(i % 7), 170.0, 60.5, None if i == 3 else 70.0, i / 4) for i in range(60)] + [(60, "copy of 1", 1.0, 170.0, 60.5, 70.0, 0.25)]
+    files.write_csv(spark.createDataFrame(rows, SCHEMAS["feature_vectors"]).coalesce(1), str(tmp_path / "features"))
+    got = similarity_jobs.pairwise_similarity(spark, str(tmp_path / "features")).withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(r.task for r in got)
+    assert len(sizes) == 8 and max(sizes.values()) <= 500
+    similarity = {(r.id_a, r.id_b): r.similarity for r in got}
+    assert len(got) == len(similarity) == 61 * 60
+    for (a, b), s in similarity.items():
+        d = None if 3 in (a, b) else math.dist(rows[a][2:], rows[b][2:])
+        assert s is None if d is None else s == math.inf if d == 0 else math.isclose(s, 1 / d)
+    assert similarity[1, 60] == math.inf
