@@ -1,5 +1,6 @@
 """Carried values, message enrichment, repeated warehouse loads and restarted or empty inputs."""
 
+import datetime as dt
 import json
 import os
 
@@ -62,6 +63,36 @@ def test_loading_a_log_again_adds_only_new_events(spark, small, same_as_sql):
         spark.sql("DROP TABLE again_rejected")
 
 
+def test_a_load_reads_the_log_three_times_and_keeps_odd_events_apart(spark):
+    # made-up events for the test: copies, blank and missing fields, half a position
+    rows = [(1, "d", 10, 1.0, 2.0), (1, "d", 10, 1.0, 2.0), (2, None, 10, 1.0, 2.0), (2, None, 10, 1.0, 2.0), (3, " ", 10, None, None),
+            (4, "d", None, None, None), (5, "d", 20, 1.0, None), (6, "d", 86_400_000, None, None), (7, "d", -1, None, None)]
+    rows = [(i, device, ts, lat, lng, dt.datetime(2024, 3, i)) for i, device, ts, lat, lng in rows]
+    log = spark.createDataFrame(rows, "log_id long, device_id string, ts long, latitude double, longitude double, recv_time timestamp")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(ts):
+        read.add(1)
+        return ts
+
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS["app_log"].fields if f.name not in log.columns}
+    log = log.withColumns(missing).withColumn("ts", F.udf(counted, "long").asNondeterministic()("ts")).select(*log_jobs.LOG_COLUMNS)
+    places = spark.createDataFrame([], SCHEMAS["places"])
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["app_log"].fields)
+    spark.sql(f"CREATE TABLE odd ({ddl}, province STRING, city STRING, area STRING, dt DATE) USING parquet PARTITIONED BY (dt)")
+    spark.sql(f"CREATE TABLE odd_rejected ({ddl}, reason STRING) USING parquet")
+    try:
+        for loads in (1, 2):
+            log_jobs.load_log(log, places, "odd", "odd_rejected")
+            assert read.value == loads * 3 * len(rows)
+            assert sorted((r.log_id, str(r.dt)) for r in spark.table("odd").collect()) == [(1, "1970-01-01"), (6, "1970-01-02"), (7, "1969-12-31")]
+            assert sorted((r.log_id, r.reason) for r in spark.table("odd_rejected").collect()) == [
+                (2, "blank_device"), (3, "blank_device"), (4, "missing_ts"), (5, "bad_position")]
+    finally:
+        spark.sql("DROP TABLE odd")
+        spark.sql("DROP TABLE odd_rejected")
+
+
 def test_empty_tables_give_empty_results(spark, small, tmp_path):
     for name in ("app_log", "stream_messages"):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))

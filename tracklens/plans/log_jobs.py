@@ -166,15 +166,21 @@ def load_log(log: DataFrame, places: DataFrame, table: str, quarantine: str) ->
     back, however many the table holds; rejected events are sought by their time of receipt.
     """
     spark = log.sparkSession
-    checked = log.dropDuplicates(["log_id"]).withColumn("status", validation_status())
-    bad = checked.where("status != 'ok'")
-    first, last = log.where(validation_status() != "ok").agg(F.min("recv_time").cast("string"), F.max("recv_time").cast("string")).first()
+    checked = log.withColumn("status", validation_status())
+    # one narrow pass: a row per calendar day of the good events, and one without a day for the rejected
+    spans = (checked.groupBy(F.when(F.col("status") == "ok", utc_day("ts")).alias("dt"))
+             .agg(F.min("recv_time").cast("string").alias("first"), F.max("recv_time").cast("string").alias("last")).collect())
+    first, last = next(((r["first"], r["last"]) for r in spans if r["dt"] is None), (None, None))
+
+    # copies are equal, so the few rejected rows can be picked before copies are dropped
+    bad = checked.where("status != 'ok'").dropDuplicates(["log_id"])
     held = spark.table(quarantine).where(F.col("recv_time").between(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"))).select("log_id")
     bad = bad.join(held, "log_id", "left_anti")
     bad.select(*LOG_COLUMNS, F.col("status").alias("reason")).write.insertInto(quarantine)
 
-    good = checked.where("status = 'ok'").withColumn("dt", utc_day("ts")).withColumn("geo", geohash6("latitude", "longitude"))
-    days = [r[0] for r in log.where(validation_status() == "ok").select(utc_day("ts")).distinct().collect()]  # one row per calendar day
+    good = (log.dropDuplicates(["log_id"]).where(validation_status() == "ok")
+            .withColumn("dt", utc_day("ts")).withColumn("geo", geohash6("latitude", "longitude")))
+    days = [r["dt"] for r in spans if r["dt"] is not None]
     new = good.join(loaded_events(spark, table, days), ["dt", "log_id"], "left_anti")
     named = geo.enrich_by_cell(new, geo.geo_dictionary(places), "last")
     catalog.insert_dynamic_partitions(spark, named, table, [*LOG_COLUMNS, "province", "city", "area"], "dt")
