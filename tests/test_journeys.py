@@ -46,6 +46,27 @@ def test_messages_get_the_last_known_place(spark, small):
     assert seen == {1: None, 2: (1.0, 2.0), 3: (3.0, 4.0), 4: None, 5: None}
 
 
+def test_only_positions_that_answer_a_message_are_carried(spark, monkeypatch):
+    # made-up rows for the test: days of positions, some sent twice, at the same time, or without a device or a coordinate
+    hour = 3_600_000
+    log = [(i, ("a", "b", None)[i % 7 // 3], i // 2 * hour, float(i % 90), None if i % 11 == 0 else 1.0) for i in range(200)]
+    log += log[::5]
+    asked = [(("a", "b", "c", None)[i % 4], i * 5 * hour * 1000 + i % 2, i) for i in range(-2, 24)]
+    chunks = []
+    monkeypatch.setattr(message_jobs, "ordered_chunks", lambda *args: chunks.append(ordered_chunks(*args)) or chunks[-1])
+    seen = message_jobs.last_positions(spark.createDataFrame(asked, "device_id string, at long, seq long"),
+                                       spark.createDataFrame(log, "log_id long, device_id string, ts long, latitude double, longitude double"))
+    want = {}
+    for device, at, seq in asked:
+        known = [(ts, i, lat, lng) for i, d, ts, lat, lng in log if device is not None and d == device and lng is not None and ts * 1000 <= at]
+        want[seq] = max(known)[2:] if known else None
+    rows = seen.collect()
+    assert len(rows) == len(asked) and {r.seq: r.seen and tuple(r.seen) for r in rows} == want
+    assert len({*want.values()}) > 10
+    days, devices = 5, 2
+    assert chunks[0].where("asks = 0").count() <= len(asked) + days * devices
+
+
 def test_loading_a_log_again_adds_only_new_events(spark, small, same_as_sql):
     loaded = log_jobs.log_warehouse_load(spark, small)
     same_as_sql(loaded, log_jobs.LOG_WAREHOUSE_LOAD_SQL, small)

message_place_enrich: carry only the positions that a message can need

Symptom: To find where a device was last seen, every position of the log was sorted into ranges, stored, read back twice and shuffled again, although few of them lie directly before a message.
Evidence: For 222,464 messages, 2,753,074 rows were stored and read back twice, and removing copies from the positions first took a shuffle of its own.
Fix: The shuffle that removed copies now also drops each position that is followed by another one of the same device and day before any message; only the others are stored and read back.
Effect: at 1 GB of input CPU 722 -> 616 s, shuffle 3.86 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.17 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2688 -> 2002 s, shuffle 24.13 -> 15.58 GB, spill 0.00 -> 0.00 GB, read 19.68 -> 13.06 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 676 -> 555 s, shuffle 3.77 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.11 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracklens.functions.columns import MILLIS_PER_DAY
 from tracklens.functions.geo import geohash6, valid_position
 from tracklens.operators import geo
 from tracklens.operators.carry import carry, ordered_chunks
@@ -30,11 +31,17 @@ def with_members(value: str, members: dict[str, str]) -> F.Column:
 def last_positions(asked: DataFrame, log: DataFrame) -> DataFrame:
     """``asked`` (device_id, at in microseconds, seq) with ``seen``: the latitude and longitude of the
     device's latest log row not after ``at``, null if there is none."""
+    order = ("at", "asks", "seq")
     positions = (log.where(valid_position("latitude", "longitude") & F.col("device_id").isNotNull() & F.col("ts").isNotNull())
                  .select("device_id", (F.col("ts") * 1000).alias("at"), F.lit(0).alias("asks"), F.col("log_id").alias("seq"),
-                         F.struct("latitude", "longitude").alias("position")).distinct())
-    rows = ordered_chunks(positions.unionByName(asked.withColumn("asks", F.lit(1)), allowMissingColumns=True), "device_id", ("at", "asks", "seq"))
-    return carry(rows, "device_id", ("at", "asks", "seq"), F.col("position"), "seen").where("asks = 1").select(*asked.columns, "seen")
+                         F.struct("latitude", "longitude").alias("position")))
+    rows = positions.unionByName(asked.withColumn("asks", F.lit(1)), allowMissingColumns=True)
+    # A position that another one (or its own copy) follows before anything is asked answers nothing, so it isn't
+    # carried along.  Looking ahead within one day only, a busy device is still spread over several tasks.
+    ahead = Window.partitionBy("device_id", F.floor(F.col("at") / (1000 * MILLIS_PER_DAY))).orderBy(*order)
+    rows = rows.withColumn("next", F.lead("asks", 1, 1).over(ahead)).where("asks = 1 OR next = 1").drop("next")
+    rows = ordered_chunks(rows, "device_id", order)
+    return carry(rows, "device_id", order, F.col("position"), "seen").where("asks = 1").select(*asked.columns, "seen")
 
 
 def message_place_enrich(spark: SparkSession, base: str, topics: tuple[str, ...] = ("app-events", "orders")) -> DataFrame:
